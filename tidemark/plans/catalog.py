@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import users
+from tidemark.plans import actors, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,4 +22,17 @@ JOBS: dict[str, Job] = {
     "user_active_in_pattern": users.user_active_in_pattern,
     "active_user_counts": users.active_user_counts,
     "user_cohort_retention": users.user_cohort_retention,
+    "actors_cumulative_backfill": actors.actors_cumulative_backfill,
+    "actor_year_spine": actors.actor_year_spine,
+    "actor_cumulative_films": actors.actor_cumulative_films,
+    "actor_quality_class": actors.actor_quality_class,
+    "actor_is_active": actors.actor_is_active,
+    "actor_change_streaks": actors.actor_change_streaks,
+    "actors_scd_backfill": actors.actors_scd_backfill,
+    "actors_scd_increment": actors.actors_scd_increment,
+    "actors_scd_yearly_loop": actors.actors_scd_yearly_loop,
+    "actor_class_as_of": actors.actor_class_as_of,
+    "actor_class_transitions": actors.actor_class_transitions,
+    "actor_year_over_year": actors.actor_year_over_year,
+    "actor_films_key_violations": actors.actor_films_key_violations,
 }
