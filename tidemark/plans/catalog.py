@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import actors, users
+from tidemark.plans import actors, games, graph, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,4 +35,22 @@ JOBS: dict[str, Job] = {
     "actor_class_transitions": actors.actor_class_transitions,
     "actor_year_over_year": actors.actor_year_over_year,
     "actor_films_key_violations": actors.actor_films_key_violations,
+    "game_fact_load": games.game_fact_load,
+    "game_details_dedup": games.game_details_dedup,
+    "player_status_flags": games.player_status_flags,
+    "player_clock_minutes": games.player_clock_minutes,
+    "player_not_with_team_rate": games.player_not_with_team_rate,
+    "player_season_over_season": games.player_season_over_season,
+    "team_season_records": games.team_season_records,
+    "game_details_key_violations": games.game_details_key_violations,
+    "games_key_violations": games.games_key_violations,
+    "game_vertices": graph.game_vertices,
+    "player_vertices": graph.player_vertices,
+    "team_vertices": graph.team_vertices,
+    "plays_in_edges": graph.plays_in_edges,
+    "player_pair_edges": graph.player_pair_edges,
+    "player_pair_edges_by_team": graph.player_pair_edges_by_team,
+    "plays_on_edges": graph.plays_on_edges,
+    "graph_load": graph.graph_load,
+    "player_out_edges": graph.player_out_edges,
 }
