@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import actors, games, graph, users
+from tidemark.plans import actors, devices, games, graph, hosts, metrics, users, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,4 +53,29 @@ JOBS: dict[str, Job] = {
     "plays_on_edges": graph.plays_on_edges,
     "graph_load": graph.graph_load,
     "player_out_edges": graph.player_out_edges,
+    "user_device_daily_map": devices.user_device_daily_map,
+    "user_devices_cumulated_backfill": devices.user_devices_cumulated_backfill,
+    "user_devices_cumulated_step": devices.user_devices_cumulated_step,
+    "user_devices_cumulated_step_keep_first": devices.user_devices_cumulated_step_keep_first,
+    "user_device_datelist_rows": devices.user_device_datelist_rows,
+    "user_device_bitmask": devices.user_device_bitmask,
+    "browser_daily_activity": devices.browser_daily_activity,
+    "devices_key_violations": devices.devices_key_violations,
+    "hosts_cumulated_backfill": hosts.hosts_cumulated_backfill,
+    "hosts_cumulated_step": hosts.hosts_cumulated_step,
+    "host_daily_metrics": hosts.host_daily_metrics,
+    "host_daily_unique_visitors_approx": hosts.host_daily_unique_visitors_approx,
+    "user_daily_hits": metrics.user_daily_hits,
+    "user_metric_array_backfill": metrics.user_metric_array_backfill,
+    "user_metric_array_step": metrics.user_metric_array_step,
+    "user_metric_array_step_unpadded": metrics.user_metric_array_step_unpadded,
+    "metric_array_length_histogram": metrics.metric_array_length_histogram,
+    "metric_array_sum": metrics.metric_array_sum,
+    "metric_array_to_days": metrics.metric_array_to_days,
+    "metric_array_daily_rollup": metrics.metric_array_daily_rollup,
+    "host_metric_arrays_backfill": metrics.host_metric_arrays_backfill,
+    "host_metric_arrays_daily_loop": metrics.host_metric_arrays_daily_loop,
+    "web_events_validation": web.web_events_validation,
+    "web_events_dedup": web.web_events_dedup,
+    "late_arrival_days": web.late_arrival_days,
 }
