@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import actors, devices, games, graph, hosts, metrics, users, web
+from tidemark.plans import actors, devices, games, graph, hosts, metrics, streams, users, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +78,8 @@ JOBS: dict[str, Job] = {
     "web_events_validation": web.web_events_validation,
     "web_events_dedup": web.web_events_dedup,
     "late_arrival_days": web.late_arrival_days,
+    "web_events_stream_ingest": streams.web_events_stream_ingest,
+    "stream_user_daily_hits": streams.stream_user_daily_hits,
+    "stream_host_hourly_hits": streams.stream_host_hourly_hits,
+    "stream_users_cumulated": streams.stream_users_cumulated,
 }
