@@ -273,3 +273,14 @@ def test_conform_casts_orders_and_defaults(spark):
     schema = StructType([StructField("b", BooleanType()), StructField("a", LongType())])
     out = upkeep.conform(spark.createDataFrame([(1, "x")], "a int, z string"), schema, {"b": False})
     assert out.columns == ["b", "a"] and out.first() == (False, 1)
+
+
+def test_datelist_extend_equals_daily_steps(spark):
+    prev = spark.createDataFrame([(1, [d(1)]), (2, [d(1)])], "k int, dates_active array<date>")
+    daily = spark.createDataFrame([(1, d(3)), (3, d(3)), (3, d(4))], "k int, date date")
+    out = {(r.k, r.date): r.dates_active for r in activity.datelist_extend(prev, daily, "k", d(2), d(4)).collect()}
+    assert out == {
+        (1, d(2)): [d(1)], (1, d(3)): [d(1), d(3)], (1, d(4)): [d(1), d(3)],
+        (2, d(2)): [d(1)], (2, d(3)): [d(1)], (2, d(4)): [d(1)],
+        (3, d(3)): [d(3)], (3, d(4)): [d(3), d(4)],
+    }

@@ -144,6 +144,38 @@ def datelist_step(
     )
 
 
+def datelist_extend(
+    prev: DataFrame,
+    daily: DataFrame,
+    keys: str | Sequence[str],
+    first_day: DateLike,
+    last_day: DateLike,
+    day_col: str = "date",
+    list_col: str = "dates_active",
+    date_col: str = "date",
+) -> DataFrame:
+    """Snapshots of ``first_day .. last_day`` from the snapshot of the day before and the new activity.
+
+    Equal to applying ``datelist_step`` once per day, but as one job: the
+    previous lists (ascending) and each entity's new active days meet in one
+    full outer join, then every snapshot date of the span is generated with
+    ``explode(sequence)`` and an array filter.  Used when several days close
+    at once, e.g. after a stream catches up.
+    """
+    ks = _keys(keys)
+    lo, hi = as_date(first_day), as_date(last_day)
+    new = (
+        daily.where((F.col(day_col) >= F.lit(lo)) & (F.col(day_col) <= F.lit(hi)))
+        .groupBy(*ks)
+        .agg(F.sort_array(F.collect_set(day_col)).alias("_new"))
+    )
+    joined = prev.select(*ks, F.col(list_col).alias("_old")).join(new, ks, "full")
+    days = F.concat(F.coalesce(F.col("_old"), _empty_dates()), F.coalesce(F.col("_new"), _empty_dates()))
+    start = F.when(F.size(F.coalesce(F.col("_old"), _empty_dates())) > 0, F.lit(lo)).otherwise(F.col("_new")[0])
+    exploded = joined.select(*ks, days.alias("_days"), F.explode(F.sequence(start, F.lit(hi))).alias(date_col))
+    return exploded.select(*ks, F.filter("_days", lambda d: d <= F.col(date_col)).alias(list_col), date_col)
+
+
 def activity_calendar(
     snapshot: DataFrame,
     keys: str | Sequence[str],

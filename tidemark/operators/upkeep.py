@@ -178,6 +178,17 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def mark_partition(spark: SparkSession, path: str, column: str, value: str) -> None:
+    """Create the empty folder ``column=value`` under ``path`` as a durable progress marker.
+
+    A driver-side file-system call, no Spark job: loops record a finished
+    period with it after the period's data committed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def written_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the committed partitions ``column=value`` under ``path``.
 

@@ -82,4 +82,7 @@ JOBS: dict[str, Job] = {
     "stream_user_daily_hits": streams.stream_user_daily_hits,
     "stream_host_hourly_hits": streams.stream_host_hourly_hits,
     "stream_users_cumulated": streams.stream_users_cumulated,
+    "user_devices_cumulated_daily_loop": devices.user_devices_cumulated_daily_loop,
+    "hosts_cumulated_daily_loop": hosts.hosts_cumulated_daily_loop,
+    "host_activity_bitmask": hosts.host_activity_bitmask,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +63,35 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def run_daily_loop(
+    spark: SparkSession,
+    path: str,
+    start: dt.date,
+    end: dt.date,
+    step: Callable[[dt.date, DataFrame], DataFrame],
+    schema: StructType,
+    max_days: int | None = None,
+) -> None:
+    """Advance the snapshot table at ``path`` one day at a time, resuming after a stop.
+
+    ``step(day, yesterday)`` returns the day's snapshot from the previous
+    day's written partition (empty before ``start``).  Each day is written
+    before the next starts, so a day's plan never reaches back past
+    yesterday; on restart the loop continues after the last committed day.
+    ``max_days`` stops after that many days.
+    """
+    from tidemark.operators.upkeep import write_snapshot, written_partitions
+
+    written = set(written_partitions(spark, path, "date"))
+    todo = days(start, end)
+    while todo and todo[0].isoformat() in written:
+        todo.pop(0)
+    for n, day in enumerate(todo):
+        if max_days is not None and n >= max_days:
+            break
+        prev = empty(spark, schema) if day == start else read_partition(
+            spark, path, "date", day - dt.timedelta(days=1), schema
+        )
+        write_snapshot(step(day, prev), path, "date")

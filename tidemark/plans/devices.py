@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, MapType, StringT
 from tidemark.functions.dates import DateLike, as_date, day_of
 from tidemark.operators import activity
 from tidemark.operators.upkeep import read_snapshot, write_snapshot, written_partitions
-from tidemark.plans.common import feed, out_path, read_partition
+from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
 
 USER_DEVICES = StructType(
@@ -147,3 +147,26 @@ def devices_key_violations(spark: SparkSession, tables: str) -> DataFrame:
     return agg.where(F.col("registrations") > 1).select(
         "device_id", "registrations", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting")
     )
+
+
+def user_devices_cumulated_daily_loop(
+    spark: SparkSession,
+    tables: str,
+    out_dir: str | None = None,
+    start: DateLike = RANGE_START,
+    end: DateLike = RANGE_END,
+    max_days: int | None = None,
+) -> DataFrame:
+    """Maintain ``user_devices_cumulated`` with one merge step per day, resuming after a stop.
+
+    Each day merges that day's browser map into the previous day's written
+    snapshot; the written snapshots equal the backfill.
+    """
+    path = out_path(spark, out_dir, "user_devices_cumulated_loop")
+
+    def step(day: dt.date, prev: DataFrame) -> DataFrame:
+        today = activity.daily_activity_map(browser_days(spark, tables, day, day), "user_id", "browser_type")
+        return activity.activity_map_step(prev, today, "user_id", day)
+
+    run_daily_loop(spark, path, as_date(start), as_date(end), step, USER_DEVICES, max_days)
+    return read_snapshot(spark, path, USER_DEVICES)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DateType, StringType, StructField, Stru
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import activity, metrics
 from tidemark.operators.upkeep import assert_unique, read_snapshot, write_snapshot, written_partitions
-from tidemark.plans.common import feed, out_path, read_partition
+from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
 
 HOSTS_CUMULATED = StructType(
@@ -96,3 +96,35 @@ def host_daily_unique_visitors_approx(spark: SparkSession, tables: str) -> DataF
             "unique_visitors_approx": F.approx_count_distinct("user_id", APPROX_RSD),
         },
     )
+
+
+def hosts_cumulated_daily_loop(
+    spark: SparkSession,
+    tables: str,
+    out_dir: str | None = None,
+    start: DateLike = RANGE_START,
+    end: DateLike = RANGE_END,
+    max_days: int | None = None,
+) -> DataFrame:
+    """Maintain ``hosts_cumulated`` (newest first) with one step per day, resuming after a stop."""
+    path = out_path(spark, out_dir, "hosts_cumulated_loop")
+
+    def step(day: dt.date, prev: DataFrame) -> DataFrame:
+        return activity.datelist_step(
+            prev, host_days(spark, tables, day, day), "host_name", day, newest_first=True, list_col="host_activity_datelist"
+        )
+
+    run_daily_loop(spark, path, as_date(start), as_date(end), step, HOSTS_CUMULATED, max_days)
+    written = read_snapshot(spark, path, HOSTS_CUMULATED)
+    assert_unique(written, ["host_name", "date"], "hosts_cumulated")
+    return written
+
+
+def host_activity_bitmask(spark: SparkSession, tables: str) -> DataFrame:
+    """The 31-day activity mask of each host as of the range's last day.
+
+    Folds the newest-first host list in place; the mask does not depend on
+    the list's order.
+    """
+    snap = host_snapshots(spark, tables, snapshot_dates=[RANGE_END])
+    return activity.activity_bitmask(snap, "host_name", "host_activity_datelist", RANGE_END)

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, DoubleType, Stri
 
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import metrics
-from tidemark.operators.upkeep import assert_unique, read_snapshot, upsert, write_snapshot, written_partitions
+from tidemark.operators.upkeep import assert_unique, mark_partition, read_snapshot, upsert, write_snapshot, written_partitions
 from tidemark.plans.common import days, feed, out_path, path_exists, read_partition
 from tidemark.plans.hosts import host_daily_metrics
 
@@ -162,9 +162,6 @@ def host_metric_arrays_backfill(spark: SparkSession, tables: str, out_dir: str |
     return result
 
 
-LOOP_LOG = StructType([StructField("done", StringType()), StructField("day", DateType())])
-
-
 def host_metric_arrays_daily_loop(
     spark: SparkSession,
     tables: str,
@@ -196,7 +193,7 @@ def host_metric_arrays_daily_loop(
         rows = _host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
         merged = _cut(upsert(prev, rows, HOST_KEY, check_keys=False))
         write_snapshot(merged, path, "month_start")
-        write_snapshot(spark.createDataFrame([("ok", d)], LOOP_LOG), log, "day")
+        mark_partition(spark, log, "day", d.isoformat())
     result = read_snapshot(spark, path, HOST_ARRAYS) if path_exists(spark, path) else spark.createDataFrame([], HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")
     return result.where((F.col("month_start") >= F.lit(s.replace(day=1))) & (F.col("month_start") <= F.lit(e)))

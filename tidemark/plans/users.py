@@ -17,7 +17,7 @@ from tidemark.functions.bits import bit_pattern
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import activity, engagement
 from tidemark.operators.upkeep import assert_unique, read_snapshot, write_snapshot, written_partitions
-from tidemark.plans.common import days, empty, feed, out_path, read_partition
+from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 
 # The date-list range of the January 2023 load: the last day of 2022 through January 31.
 RANGE_START = dt.date(2022, 12, 31)
@@ -142,19 +142,11 @@ def users_cumulated_daily_loop(
     """
     s, e = as_date(start), as_date(end)
     path = out_path(spark, out_dir, "users_cumulated_loop")
-    written = set(written_partitions(spark, path, "date"))
-    todo = days(s, e)
-    while todo and todo[0].isoformat() in written:
-        todo.pop(0)
-    for n, d in enumerate(todo):
-        if max_days is not None and n >= max_days:
-            break
-        if d == s:
-            prev = empty(spark, USERS_CUMULATED)
-            snap = activity.datelist_step(prev, active_days(spark, tables, d, d), "user_id", d)
-            write_snapshot(snap, path, "date")
-        else:
-            _users_step(spark, tables, path, d, False, s)
+
+    def step(day: dt.date, prev: DataFrame) -> DataFrame:
+        return activity.datelist_step(prev, active_days(spark, tables, day, day), "user_id", day)
+
+    run_daily_loop(spark, path, s, e, step, USERS_CUMULATED, max_days)
     return read_snapshot(spark, path, USERS_CUMULATED)
 
 

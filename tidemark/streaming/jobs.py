@@ -98,25 +98,24 @@ def stream_host_hourly_hits(
     _start(counts, f"{root}/hourly_hits", f"{root}/_checkpoints/hourly_hits").awaitTermination()
 
 
-def _advance_days(spark: SparkSession, table: str, closed: DataFrame, start: dt.date | None) -> None:
-    """Write the snapshots of the days closed in one micro-batch, in order.
-
-    Each day reads the previous day's written partition; days closed with
-    no activity at all are carried forward too.  Replaying the batch writes
-    the same partitions again.
+def _advance_days(spark: SparkSession, table: str, closed: DataFrame) -> None:
+    """Write the snapshots of the days closed in one micro-batch, in one job.
+
+    The span runs from the day after the last snapshot written before the
+    batch's first closed day (days closed without any activity are carried
+    forward too) to the batch's last closed day, and is seeded with the
+    snapshot of the day before the span.  Replaying the batch writes the
+    same partitions again.
     """
-    batch_days = sorted(r["date"] for r in closed.select("date").distinct().collect())
-    if not batch_days:
+    span = closed.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if span is None or span["lo"] is None:
         return
     written = [dt.date.fromisoformat(v) for v in written_partitions(spark, table, "date")]
-    earlier = [d for d in written if d < batch_days[0]]
-    first = earlier[-1] + dt.timedelta(days=1) if earlier else (start or batch_days[0])
-    day = min(first, batch_days[0])
-    while day <= batch_days[-1]:
-        prev = read_partition(spark, table, "date", day - dt.timedelta(days=1), USERS_CUMULATED)
-        today = closed.where(F.col("date") == F.lit(day)).select("user_id")
-        write_snapshot(activity.datelist_step(prev, today, "user_id", day), table, "date")
-        day += dt.timedelta(days=1)
+    earlier = [d for d in written if d < span["lo"]]
+    first = earlier[-1] + dt.timedelta(days=1) if earlier else span["lo"]
+    prev = read_partition(spark, table, "date", first - dt.timedelta(days=1), USERS_CUMULATED)
+    snaps = activity.datelist_extend(prev, closed.select("user_id", "date"), "user_id", first, span["hi"])
+    write_snapshot(snaps, table, "date")
 
 
 def stream_users_cumulated(
@@ -140,7 +139,7 @@ def stream_users_cumulated(
     table = f"{root}/users_cumulated"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _advance_days(batch.sparkSession, table, batch.persist(), None)
+        _advance_days(batch.sparkSession, table, batch.persist())
         batch.unpersist()
 
     (
