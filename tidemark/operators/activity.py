@@ -66,6 +66,24 @@ def daily_active(
     )
 
 
+def activity_days(
+    events: DataFrame,
+    keys: str | Sequence[str],
+    ts: str,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    date_col: str = "date",
+) -> DataFrame:
+    """(entity, day) of every event in ``[start, end]``, repeats kept.
+
+    The input of the backfills, which collect distinct days per entity
+    themselves: their partial ``collect_set`` already drops repeats
+    map-side, so a separate ``distinct`` would only add a shuffle.
+    """
+    ks = _keys(keys)
+    return events.where(_not_null(ks) & in_days(ts, start, end)).select(*ks, day_of(ts).alias(date_col))
+
+
 def _order(days: Column, newest_first: bool) -> Column:
     return F.reverse(days) if newest_first else days
 
@@ -83,8 +101,8 @@ def datelist_backfill(
 ) -> DataFrame:
     """Every daily snapshot from each entity's first active day to ``end``.
 
-    ``daily`` holds (keys, day) activity, e.g. from ``daily_active``; days
-    after ``end`` are ignored.  Lists are ascending unless ``newest_first``.
+    ``daily`` holds (keys, day) activity, repeats allowed (``activity_days``
+    or ``daily_active``); days after ``end`` are ignored.  Lists are ascending unless ``newest_first``.
     ``latest_only`` returns just the ``end`` snapshot; ``snapshot_dates``
     restricts the output to the given dates (to rebuild single partitions).
     The per-entity collect is bounded by the number of days in the range.

@@ -155,15 +155,22 @@ def upsert(
     return result.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> str:
+def write_snapshot(df: DataFrame, path: str, partition_by: str | Sequence[str], rebalance: bool = True) -> str:
     """Persist ``df`` as a partitioned Parquet table; a rerun replaces its partitions.
 
     Dynamic partition overwrite replaces exactly the partitions present in
     ``df`` and leaves the others alone, so rerunning one day or one year
     rewrites only that partition.  Partition folders appear when the job
     commits, so readers never see a half-written period.
+
+    With ``rebalance`` the rows are first rebalanced on the partition
+    columns: adaptive execution then sizes the write tasks so each folder
+    gets files of the advisory size, instead of one small file per task and
+    folder; a period far larger than the others is split over several tasks.
     """
     parts = _keys(partition_by)
+    if rebalance:
+        df = df.hint("rebalance", *parts)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

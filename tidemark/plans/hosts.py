@@ -37,7 +37,7 @@ def host_days(spark: SparkSession, tables: str, start: DateLike | None, end: Dat
 def host_snapshots(spark: SparkSession, tables: str, end: DateLike = RANGE_END, snapshot_dates=None) -> DataFrame:
     """The ``hosts_cumulated`` rule (newest first) up to ``end`` (not written)."""
     return activity.datelist_backfill(
-        host_days(spark, tables, RANGE_START, end),
+        activity.activity_days(_host_hits(spark, tables), "host_name", "event_time", RANGE_START, end),
         "host_name",
         end,
         newest_first=True,

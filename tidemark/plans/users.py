@@ -55,7 +55,7 @@ def users_cumulated_snapshots(
     newest_first: bool = False,
 ) -> DataFrame:
     """The ``users_cumulated`` rule over ``[start, end]`` as a DataFrame (not written)."""
-    daily = active_days(spark, tables, start, end)
+    daily = activity.activity_days(feed(spark, tables, "web_events"), "user_id", "event_time", start, end)
     return activity.datelist_backfill(
         daily, "user_id", end, newest_first=newest_first, snapshot_dates=snapshot_dates
     )
