@@ -284,3 +284,16 @@ def test_datelist_extend_equals_daily_steps(spark):
         (2, d(2)): [d(1)], (2, d(3)): [d(1)], (2, d(4)): [d(1)],
         (3, d(3)): [d(3)], (3, d(4)): [d(3), d(4)],
     }
+
+
+def test_spine_items_and_active_agree_with_the_dimension(spark):
+    rows = [("A", "a1", "f1", 1968, 1, 9.0, "t1"), ("A", "a1", "f2", 1971, None, None, "t2"), ("B", "b1", "f3", 2030, 1, 1.0, "t3")]
+    df = credits(spark, rows)
+    spine = {(r.actorid, r.year): r.first_period for r in dimensions.period_spine(df, "actorid", "year", 1970, 1972).collect()}
+    assert spine == {("a1", 1970): 1968, ("a1", 1971): 1968, ("a1", 1972): 1968}
+    films = dimensions.cumulative_items(df, "actorid", "year", ["film", "votes", "rating", "filmid"], 1970, 1972, "films")
+    active = {r.year: r.is_active for r in dimensions.mark_active(df, "actorid", "year", 1970, 1972).collect()}
+    assert active == {1970: False, 1971: True, 1972: False}
+    classed = {r.year: r.quality_class for r in dimensions.classify_by_average(films, "films", "rating").collect()}
+    dim = dimensions.cumulative_dimension(df, "actorid", "actor", "year", ["film", "votes", "rating", "filmid"], "rating", 1970, 1972)
+    assert classed == {r.year: r.quality_class for r in dim.collect()} == {1970: "star", 1971: "star", 1972: "star"}

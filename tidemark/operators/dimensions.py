@@ -143,6 +143,53 @@ def period_states(
     return dense.select(*out)
 
 
+def period_spine(
+    items: DataFrame, keys: str | Sequence[str], period: str, start: int, end: int
+) -> DataFrame:
+    """One row per entity and period from ``max(first period, start)`` to ``end``, with the first period."""
+    ks = _keys(keys)
+    per = items.where(_not_null(ks)).groupBy(*ks).agg(F.min(period).alias("first_period"))
+    first = F.greatest(F.col("first_period"), F.lit(start))
+    return per.where(F.col("first_period") <= F.lit(end)).select(
+        *ks, F.explode(F.sequence(first, F.lit(end))).alias(period), "first_period"
+    )
+
+
+def cumulative_items(
+    items: DataFrame, keys: str | Sequence[str], period: str, item_cols: Sequence[str], start: int, end: int,
+    items_col: str = "items",
+) -> DataFrame:
+    """Per spine row, every item with period up to the row's (earlier ones included), sorted."""
+    ks = _keys(keys)
+    states = period_states(items, ks, period, item_cols, item_cols[0], start, end)
+    return states.select(*ks, period, F.col("items").alias(items_col))
+
+
+def mark_active(items: DataFrame, keys: str | Sequence[str], period: str, start: int, end: int) -> DataFrame:
+    """Per spine row, whether the entity has an item in exactly that period, and how many."""
+    ks = _keys(keys)
+    states = period_states(items, ks, period, [period], period, start, end)
+    return states.select(*ks, period, "is_active", "items_in_period")
+
+
+def classify_by_average(
+    df: DataFrame,
+    items_col: str,
+    field: str,
+    bands: Sequence[tuple[str, float]] = QUALITY_BANDS,
+    default: str = QUALITY_DEFAULT,
+    out: str = "quality_class",
+) -> DataFrame:
+    """Class of each row from the unweighted mean of ``field`` over its item array.
+
+    NULL values are ignored and no value gives ``default``; the array is
+    folded in place, once, for both sum and count.
+    """
+    values = F.filter(F.transform(F.col(items_col), lambda x: x[field].cast("double")), lambda v: v.isNotNull())
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return df.withColumn(out, classify_mean(total, F.size(values), bands, default))
+
+
 def cumulative_dimension(
     items: DataFrame,
     keys: str | Sequence[str],

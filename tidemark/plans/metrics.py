@@ -190,8 +190,8 @@ def host_metric_arrays_daily_loop(
         m0 = d.replace(day=1)
         prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
         today = host_daily_metrics(spark, tables, d, d)
-        rows = _host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
-        merged = _cut(upsert(prev, rows, HOST_KEY, check_keys=False))
+        # The slot-writing full outer join is the upsert: existing hosts are updated, new ones inserted.
+        merged = _cut(_host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d)))
         write_snapshot(merged, path, "month_start")
         mark_partition(spark, log, "day", d.isoformat())
     result = read_snapshot(spark, path, HOST_ARRAYS) if path_exists(spark, path) else spark.createDataFrame([], HOST_ARRAYS)
