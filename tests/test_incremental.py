@@ -87,3 +87,9 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert spark_rows(base) == spark_rows(other)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_host_array_step_rerun_changes_nothing(spark, scratch):
+    first = spark_rows(metrics.host_metric_arrays_step(spark, tables(SMALL), scratch))
+    again = spark_rows(metrics.host_metric_arrays_step(spark, tables(SMALL), scratch))
+    assert first == again

@@ -85,4 +85,5 @@ JOBS: dict[str, Job] = {
     "user_devices_cumulated_daily_loop": devices.user_devices_cumulated_daily_loop,
     "hosts_cumulated_daily_loop": hosts.hosts_cumulated_daily_loop,
     "host_activity_bitmask": hosts.host_activity_bitmask,
+    "host_metric_arrays_step": metrics.host_metric_arrays_step,
 }

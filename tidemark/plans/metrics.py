@@ -162,6 +162,36 @@ def host_metric_arrays_backfill(spark: SparkSession, tables: str, out_dir: str |
     return result
 
 
+def _host_arrays(spark: SparkSession, tables: str, end: dt.date) -> DataFrame:
+    daily = host_daily_metrics(spark, tables, MONTH, end)
+    return _host_layout(metrics.month_arrays(daily, "host_name", HOST_ARRAY_VALUES, MONTH, end))
+
+
+def host_metric_arrays_step(
+    spark: SparkSession, tables: str, out_dir: str | None = None, day: DateLike = STEP_DAY
+) -> DataFrame:
+    """Upsert one day's host hits and distinct visitors into the month's arrays, at the day's slot.
+
+    Reads the month partition and the day's hits only; hosts idle that day
+    get 0 at the slot, new hosts are zero-padded.  The merged month is cut
+    from its source with a checkpoint and written back over the partition;
+    rerunning the day rewrites the same slot.  When the table lacks the
+    month, it is first built through the previous day.
+    """
+    d = as_date(day)
+    m0 = d.replace(day=1)
+    path = out_path(spark, out_dir, "host_array_metrics")
+    if m0.isoformat() not in written_partitions(spark, path, "month_start") and d > m0:
+        write_snapshot(_host_arrays(spark, tables, d - dt.timedelta(days=1)), path, "month_start")
+    prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
+    today = host_daily_metrics(spark, tables, d, d)
+    merged = _cut(_host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d)))
+    write_snapshot(merged, path, "month_start")
+    result = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
+    assert_unique(result, HOST_KEY, "host_array_metrics")
+    return result
+
+
 def host_metric_arrays_daily_loop(
     spark: SparkSession,
     tables: str,
