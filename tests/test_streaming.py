@@ -47,7 +47,7 @@ def duck_full():
 
 @pytest.mark.parametrize(
     "job",
-    ["web_events_stream_ingest", "stream_user_daily_hits", "stream_host_hourly_hits", "stream_users_cumulated"],
+    ["web_events_stream_ingest", "stream_user_daily_hits", "stream_host_hourly_hits", "stream_users_cumulated", "stream_user_metric_arrays"],
 )
 def test_stream_resumes_without_loss_or_duplicates(spark, scratch, feed_files, duck_full, job):
     source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")

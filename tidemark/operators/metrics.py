@@ -208,3 +208,43 @@ def metric_array_to_days(
     ks = _keys(keys)
     exploded = df.select(*ks, month_col, F.posexplode(col).alias("_pos", value_col))
     return exploded.select(*ks, F.date_add(month_col, F.col("_pos")).alias("date"), value_col)
+
+
+def merge_days_into_arrays(
+    prev: DataFrame,
+    daily: DataFrame,
+    keys: str | Sequence[str],
+    metric_name: str,
+    value_col: str,
+    month_start: DateLike,
+    last_day: DateLike,
+    date_col: str = "date",
+) -> DataFrame:
+    """Write several closed days of one month into the month arrays at once.
+
+    ``daily`` holds (keys, date, value) for days of the month; each such
+    day's slot takes the value, other slots keep ``prev``'s, and every
+    array is zero-padded to ``last_day``'s slot (entities idle on the new
+    days included).  Equal to one padded step per day, in one full outer
+    join; writing by slot makes a replay idempotent.
+    """
+    ks = _keys(keys)
+    m0 = as_date(month_start).replace(day=1)
+    n = as_date(last_day).day
+    month = daily.where(
+        (F.col(date_col) >= F.lit(m0)) & (F.col(date_col) <= F.lit(as_date(last_day)))
+    )
+    new = month.groupBy(*ks).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.dayofmonth(date_col), F.col(value_col).cast("double")))).alias("_m")
+    )
+    old = prev.where((F.col("month_start") == F.lit(m0)) & (F.col("metric_name") == F.lit(metric_name))).select(
+        *ks, F.col("metric_array").alias("_a")
+    )
+    joined = old.join(new, ks, "full")
+    a = F.coalesce(F.col("_a"), F.array().cast("array<double>"))
+    m = F.coalesce(F.col("_m"), F.create_map().cast("map<int,double>"))
+    arr = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(a), F.lit(n))),
+        lambda i: F.coalesce(F.try_element_at(m, i), F.try_element_at(a, i), F.lit(0.0)),
+    )
+    return joined.select(*ks, F.lit(m0).alias("month_start"), F.lit(metric_name).alias("metric_name"), arr.alias("metric_array"))

@@ -86,4 +86,5 @@ JOBS: dict[str, Job] = {
     "hosts_cumulated_daily_loop": hosts.hosts_cumulated_daily_loop,
     "host_activity_bitmask": hosts.host_activity_bitmask,
     "host_metric_arrays_step": metrics.host_metric_arrays_step,
+    "stream_user_metric_arrays": streams.stream_user_metric_arrays,
 }

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tidemark.plans.common import out_path
+from tidemark.operators.upkeep import read_snapshot, written_partitions
+from tidemark.plans.common import empty, out_path
+from tidemark.plans.metrics import ARRAY_METRICS
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestPaths, ingest_web_events, read_ingested
 
@@ -62,3 +64,15 @@ def stream_users_cumulated(
     root = out_path(spark, out_dir, "stream_users_cumulated")
     jobs.stream_users_cumulated(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
     return jobs.read_users_cumulated(spark, root)
+
+
+def stream_user_metric_arrays(
+    spark: SparkSession, tables: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming ``array_metrics``: each closed day's on-time hits written at its slot."""
+    root = out_path(spark, out_dir, "stream_user_metric_arrays")
+    jobs.stream_user_metric_arrays(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
+    table = f"{root}/array_metrics"
+    if not written_partitions(spark, table, "month_start"):
+        return empty(spark, ARRAY_METRICS)
+    return read_snapshot(spark, table, ARRAY_METRICS)

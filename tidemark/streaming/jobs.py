@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of
-from tidemark.operators import activity
+from tidemark.operators import activity, metrics
 from tidemark.operators.upkeep import read_snapshot, write_snapshot, written_partitions
 from tidemark.plans.common import empty, read_partition
+from tidemark.plans.metrics import ARRAY_METRICS, SITE_HITS
 from tidemark.plans.users import USERS_CUMULATED
 from tidemark.sources.streams import read_table_stream
 from tidemark.streaming.closing import closed_counts, late, on_time
@@ -157,3 +158,60 @@ def read_users_cumulated(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, table, USERS_CUMULATED) if written_partitions(spark, table, "date") else empty(
         spark, USERS_CUMULATED
     )
+
+
+def _month_end(day: dt.date) -> dt.date:
+    return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+
+
+def _merge_batch_into_arrays(spark: SparkSession, table: str, closed: DataFrame) -> None:
+    """Write the days closed in one micro-batch into the month arrays, one job per month touched.
+
+    Days close in order, so every day up to the batch's last closed day is
+    final: each touched month is padded to that day (or its month end).
+    The merged month is cut from the partition it rewrites with a
+    checkpoint.
+    """
+    span = closed.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return
+    month = span["lo"].replace(day=1)
+    while month <= span["hi"]:
+        last = min(span["hi"], _month_end(month))
+        prev = read_partition(spark, table, "month_start", month, ARRAY_METRICS)
+        merged = metrics.merge_days_into_arrays(prev, closed, "user_id", SITE_HITS, "hits", month, last)
+        write_snapshot(merged.checkpoint(eager=True), table, "month_start")
+        month = _month_end(month) + dt.timedelta(days=1)
+
+
+def stream_user_metric_arrays(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    allowed_disorder: str = "1 hour",
+) -> None:
+    """As each day closes, write its on-time hits into each user's month array.
+
+    The closed (user, day) counts of every micro-batch are merged into
+    ``root/array_metrics`` (by month) at their day's slot.  The arrays live
+    in that table; the state store only holds the open days' counts.
+    """
+    raw = read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger)
+    punctual, _ = _user_day_hits(raw, allowed_disorder)
+    closed = closed_counts(punctual, ["user_id", "date"])
+    table = f"{root}/array_metrics"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _merge_batch_into_arrays(batch.sparkSession, table, batch.persist())
+        batch.unpersist()
+
+    (
+        closed.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{root}/_checkpoints/array_metrics")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
