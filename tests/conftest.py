@@ -24,7 +24,7 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
+    session = build_session("local[8]", shuffle_partitions=8, **{"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     try:
         checkpoint_root(session)

@@ -190,7 +190,7 @@ def _advance(spark: SparkSession, history_path: str, actors_path: str, year: int
     prev = read_partition(spark, history_path, "current_year", year - 1, ACTORS_HISTORY)
     snap = read_partition(spark, actors_path, "year", year, ACTORS)
     nxt = dim.scd2_increment(prev, snap, "actorid", "year", TRACKED, CARRIED, year)
-    write_snapshot(nxt, history_path, "current_year")
+    write_snapshot(nxt, history_path, "current_year", rebalance=False)
     return read_partition(spark, history_path, "current_year", year, ACTORS_HISTORY)
 
 
@@ -258,7 +258,7 @@ def actors_scd_yearly_loop(
         if year == start:
             snap = read_partition(spark, actors_path, "year", year, ACTORS)
             first = dim.scd2_backfill(snap, "actorid", "year", TRACKED, CARRIED, year)
-            write_snapshot(first, history_path, "current_year")
+            write_snapshot(first, history_path, "current_year", rebalance=False)
         else:
             _advance(spark, history_path, actors_path, year)
     return read_partition(spark, history_path, "current_year", end, ACTORS_HISTORY)

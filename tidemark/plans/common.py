@@ -94,4 +94,4 @@ def run_daily_loop(
         prev = empty(spark, schema) if day == start else read_partition(
             spark, path, "date", day - dt.timedelta(days=1), schema
         )
-        write_snapshot(step(day, prev), path, "date")
+        write_snapshot(step(day, prev), path, "date", rebalance=False)

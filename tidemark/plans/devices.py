@@ -95,7 +95,7 @@ def user_devices_cumulated_step(
         write_snapshot(state, path, "date")
     prev = read_partition(spark, path, "date", y, USER_DEVICES)
     today = activity.daily_activity_map(browser_days(spark, tables, d, d), "user_id", "browser_type")
-    write_snapshot(activity.activity_map_step(prev, today, "user_id", d, merge=merge), path, "date")
+    write_snapshot(activity.activity_map_step(prev, today, "user_id", d, merge=merge), path, "date", rebalance=False)
     return read_partition(spark, path, "date", d, USER_DEVICES)
 
 

@@ -65,7 +65,7 @@ def hosts_cumulated_step(spark: SparkSession, tables: str, out_dir: str | None =
     prev = read_partition(spark, path, "date", y, HOSTS_CUMULATED)
     today = host_days(spark, tables, d, d)
     step = activity.datelist_step(prev, today, "host_name", d, newest_first=True, list_col="host_activity_datelist")
-    write_snapshot(step, path, "date")
+    write_snapshot(step, path, "date", rebalance=False)
     return read_partition(spark, path, "date", d, HOSTS_CUMULATED)
 
 

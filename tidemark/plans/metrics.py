@@ -103,7 +103,7 @@ def user_metric_array_step(
     today = user_hits(spark, tables, d, d)
     rows = metrics.metric_array_step(prev, today, "user_id", SITE_HITS, "hits", d)
     merged = _cut(upsert(prev, rows, ARRAY_KEY, ["metric_array"]))
-    write_snapshot(merged, path, "month_start")
+    write_snapshot(merged, path, "month_start", rebalance=False)
     result = read_partition(spark, path, "month_start", m0, ARRAY_METRICS)
     assert_unique(result, ARRAY_KEY, "array_metrics")
     return result
@@ -186,7 +186,7 @@ def host_metric_arrays_step(
     prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
     today = host_daily_metrics(spark, tables, d, d)
     merged = _cut(_host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d)))
-    write_snapshot(merged, path, "month_start")
+    write_snapshot(merged, path, "month_start", rebalance=False)
     result = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")
     return result
@@ -222,7 +222,7 @@ def host_metric_arrays_daily_loop(
         today = host_daily_metrics(spark, tables, d, d)
         # The slot-writing full outer join is the upsert: existing hosts are updated, new ones inserted.
         merged = _cut(_host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d)))
-        write_snapshot(merged, path, "month_start")
+        write_snapshot(merged, path, "month_start", rebalance=False)
         mark_partition(spark, log, "day", d.isoformat())
     result = read_snapshot(spark, path, HOST_ARRAYS) if path_exists(spark, path) else spark.createDataFrame([], HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")

@@ -85,7 +85,7 @@ def _users_step(
     prev = read_partition(spark, path, "date", day - dt.timedelta(days=1), USERS_CUMULATED)
     today = active_days(spark, tables, max(day, start), day)
     snap = activity.datelist_step(prev, today, "user_id", day, newest_first=newest_first)
-    write_snapshot(snap, path, "date")
+    write_snapshot(snap, path, "date", rebalance=False)
 
 
 def _ensure_state(

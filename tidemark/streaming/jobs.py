@@ -180,7 +180,7 @@ def _merge_batch_into_arrays(spark: SparkSession, table: str, closed: DataFrame)
         last = min(span["hi"], _month_end(month))
         prev = read_partition(spark, table, "month_start", month, ARRAY_METRICS)
         merged = metrics.merge_days_into_arrays(prev, closed, "user_id", SITE_HITS, "hits", month, last)
-        write_snapshot(merged.checkpoint(eager=True), table, "month_start")
+        write_snapshot(merged.checkpoint(eager=True), table, "month_start", rebalance=False)
         month = _month_end(month) + dt.timedelta(days=1)
 
 
