@@ -1,7 +1,7 @@
 """Declared schemas of the six raw feeds and a batch reader for them.
 
 Reading with a declared schema means no footer sampling or inference on a
-large table, and a feed whose files drift from the contract fails loudly at
+large table, and a feed whose files drift from the declared types fails loudly at
 the scan instead of producing silently different types downstream.
 """
 
