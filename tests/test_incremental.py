@@ -93,3 +93,11 @@ def test_host_array_step_rerun_changes_nothing(spark, scratch):
     first = spark_rows(metrics.host_metric_arrays_step(spark, tables(SMALL), scratch))
     again = spark_rows(metrics.host_metric_arrays_step(spark, tables(SMALL), scratch))
     assert first == again
+
+
+def test_actor_year_rerun_replaces_only_that_year(spark, scratch):
+    full = spark_rows(actors.actors_cumulative_backfill(spark, tables(SMALL), scratch))
+    years = written_partitions(spark, scratch, "year")
+    again = actors.actors_cumulative_backfill(spark, tables(SMALL), scratch, years=[2000])
+    assert spark_rows(again) == full
+    assert written_partitions(spark, scratch, "year") == years
