@@ -144,6 +144,8 @@ def test_activity_map_step_merges(spark):
     first = activity.activity_map_step(prev, today, "k", d(2), merge="keep_first").first().device_activity_datelist
     assert union == {"x": [d(1), d(2)], "y": [d(2)]}
     assert first == {"x": [d(1)], "y": [d(2)]}
+    swapped = activity.activity_map_step(today, prev, "k", d(2)).first().device_activity_datelist
+    assert list(swapped) == ["x", "y"]
 
 
 @pytest.mark.parametrize(

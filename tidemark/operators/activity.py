@@ -329,7 +329,7 @@ def activity_map_backfill(
         .agg(F.sort_array(F.collect_set(date_col)).alias("_days"))
     )
     per_entity = per_sub.groupBy(*ks).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(subkey), F.col("_days")))).alias("_m"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(subkey), F.col("_days"))))).alias("_m"),
         F.min(F.col("_days")[0]).alias("_first"),
     )
     if snapshot_dates is not None:
@@ -358,7 +358,8 @@ def activity_map_step(
     ``today`` holds (keys, map_col) for the day.  ``merge='union'`` gives
     each sub-key the ascending distinct union of both lists;
     ``'keep_first'`` keeps yesterday's list for a known sub-key, so a
-    sub-key only ever holds its first day.
+    sub-key only ever holds its first day.  Entries come out sorted by
+    sub-key, as the backfill writes them.
     """
     if merge not in MERGES:
         raise ValueError(f"merge must be one of {MERGES}")
@@ -379,7 +380,8 @@ def activity_map_step(
         )
     else:
         merged = F.map_zip_with(y, t, lambda k, a, b: F.coalesce(a, b))
-    return joined.select(*ks, merged.alias(map_col), F.lit(as_date(day)).alias(date_col))
+    ordered = F.map_from_entries(F.array_sort(F.map_entries(merged)))
+    return joined.select(*ks, ordered.alias(map_col), F.lit(as_date(day)).alias(date_col))
 
 
 def explode_activity_map(
