@@ -167,8 +167,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: str | Sequence[str],
     columns: adaptive execution then sizes the write tasks so each folder
     gets files of the advisory size, instead of one small file per task and
     folder; a period far larger than the others is split over several tasks.
-    Writes of a single period skip it: their shuffle already sizes the
-    tasks, and each task writes one file.
+    Writes of a single period, or by a column with a handful of values,
+    skip it: each task then writes one or a few files anyway.
     """
     parts = _keys(partition_by)
     if rebalance:

@@ -65,8 +65,9 @@ def graph_load(spark: SparkSession, tables: str, out_dir: str | None = None) ->
     """
     root = out_path(spark, out_dir, "graph")
     vertices, edges = graph_tables(spark, tables)
-    write_snapshot(vertices, f"{root}/vertices", "type")
-    write_snapshot(edges, f"{root}/edges", "edge_type")
+    # Three types each: a task writes at most three files, so no rebalance is needed.
+    write_snapshot(vertices, f"{root}/vertices", "type", rebalance=False)
+    write_snapshot(edges, f"{root}/edges", "edge_type", rebalance=False)
     v = read_snapshot(spark, f"{root}/vertices", VERTICES)
     e = read_snapshot(spark, f"{root}/edges", EDGES)
     assert_unique(v, VERTEX_KEY, "vertices")
