@@ -21,30 +21,37 @@ EDGE_KEY = ["subject_identifier", "subject_type", "object_identifier", "object_t
 
 
 def game_vertices(spark: SparkSession, tables: str) -> DataFrame:
+    """A vertex per deduplicated game with its points and winning team."""
     return g.game_vertices(feed(spark, tables, "games"))
 
 
 def player_vertices(spark: SparkSession, tables: str) -> DataFrame:
+    """A vertex per player with name, line count, total points and teams."""
     return g.player_vertices(feed(spark, tables, "game_details"))
 
 
 def team_vertices(spark: SparkSession, tables: str) -> DataFrame:
+    """A vertex per deduplicated team with its labels and founding year."""
     return g.team_vertices(feed(spark, tables, "teams"))
 
 
 def plays_in_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """A player-to-game edge per distinct line with position, points and team."""
     return g.plays_in_edges(feed(spark, tables, "game_details"))
 
 
 def player_pair_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Teammate and opponent edges in both directions with games and points."""
     return g.player_pair_edges(feed(spark, tables, "game_details"))
 
 
 def player_pair_edges_by_team(spark: SparkSession, tables: str) -> DataFrame:
+    """Pair edges kept apart by both players' team abbreviations."""
     return g.player_pair_edges(feed(spark, tables, "game_details"), by_team=True)
 
 
 def plays_on_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """A player-to-team edge per (player, team) with distinct games and points."""
     return g.plays_on_edges(feed(spark, tables, "game_details"))
 
 
