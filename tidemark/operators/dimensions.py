@@ -302,18 +302,21 @@ def scd2_increment(
         F.lit(1).alias("_src"),
     )
     w = Window.partitionBy(*ks).orderBy("start_date", "_src")
+    nxt = F.lead(F.struct("_src", *tracked, *carried.keys())).over(w)
+    prv = F.lag(F.struct("_src", *tracked)).over(w)
+    marked = h.unionByName(s).select("*", nxt.alias("_n"), prv.alias("_p"))
     same_next = F.lit(True)
     same_prev = F.lit(True)
     for c in tracked:
-        same_next = same_next & F.col(c).eqNullSafe(F.lead(c).over(w))
-        same_prev = same_prev & F.col(c).eqNullSafe(F.lag(c).over(w))
-    nxt_is_snap = F.coalesce(F.lead("_src").over(w) == 1, F.lit(False))
-    prv_is_hist = F.coalesce(F.lag("_src").over(w) == 0, F.lit(False))
-    marked = h.unionByName(s).select(
+        same_next = same_next & F.col(c).eqNullSafe(F.col(f"_n.{c}"))
+        same_prev = same_prev & F.col(c).eqNullSafe(F.col(f"_p.{c}"))
+    nxt_is_snap = F.coalesce(F.col("_n._src") == 1, F.lit(False))
+    prv_is_hist = F.coalesce(F.col("_p._src") == 0, F.lit(False))
+    marked = marked.select(
         "*",
         ((F.col("_src") == 0) & nxt_is_snap & same_next).alias("_extend"),
         ((F.col("_src") == 1) & prv_is_hist & same_prev).alias("_absorbed"),
-        *[F.lead(c).over(w).alias(f"_next_{c}") for c in carried],
+        *[F.col(f"_n.{c}").alias(f"_next_{c}") for c in carried],
     )
     kept = marked.where(~F.col("_absorbed"))
     return kept.select(
