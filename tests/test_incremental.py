@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -32,15 +33,21 @@ def test_backfill_of_one_date_replaces_only_that_partition(spark, scratch):
 def test_users_daily_loop_resumes_after_a_stop(spark, scratch):
     partial = users.users_cumulated_daily_loop(spark, tables(SMALL), scratch, max_days=10)
     assert partial.select(F.max("date")).first()[0] == dt.date(2023, 1, 9)
+    finished = sorted(glob.glob(f"{scratch}/date=*/*.parquet"))
     resumed = users.users_cumulated_daily_loop(spark, tables(SMALL), scratch)
+    # The first day has no activity and so no partition; resuming still skips every finished day.
+    assert set(finished) <= set(glob.glob(f"{scratch}/date=*/*.parquet"))
     assert spark_rows(resumed) == spark_rows(users.users_cumulated_snapshots(spark, tables(SMALL)))
 
 
 def test_actor_yearly_loop_resumes_and_equals_one_pass(spark, scratch):
     actors.actors_scd_yearly_loop(spark, tables(SMALL), scratch, max_years=30)
-    done = written_partitions(spark, f"{scratch}/actors_history_scd", "current_year")
-    assert done[-1] == "1999"
+    done = written_partitions(spark, f"{scratch}/actors_history_scd/_loop_log", "current_year")
+    assert done[0] == "1970" and done[-1] == "1999"
+    finished = sorted(glob.glob(f"{scratch}/actors_history_scd/current_year=19*/*.parquet"))
     resumed = actors.actors_scd_yearly_loop(spark, tables(SMALL), scratch)
+    # Finished years keep their files: the resumed run never rewrote them.
+    assert sorted(glob.glob(f"{scratch}/actors_history_scd/current_year=19*/*.parquet")) == finished
     assert spark_rows(resumed) == spark_rows(actors.actors_history(spark, tables(SMALL), 2021))
 
 

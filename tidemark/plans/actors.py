@@ -25,6 +25,7 @@ from tidemark.operators.upkeep import (
     assert_domains,
     assert_unique,
     key_violations,
+    mark_partition,
     read_snapshot,
     write_snapshot,
     written_partitions,
@@ -240,15 +241,18 @@ def actors_scd_yearly_loop(
     The first year's history is its snapshot rows as one-year streaks.  Each
     later year reads the previous year's written history and that year's
     dimension partition and writes its own history partition, so the plan of
-    a year never reaches back further.  On restart, years whose partition is
-    committed are skipped and never recomputed.  ``max_years`` stops after
+    a year never reaches back further.  Each finished year is recorded under
+    ``actors_history_scd/_loop_log`` (also a year whose history is empty and
+    so has no partition); on restart recorded years are skipped and never
+    recomputed.  ``max_years`` stops after
     that many increments.
     """
     root = out_path(spark, out_dir, "actors_scd_loop")
     actors_path, history_path = f"{root}/actors", f"{root}/actors_history_scd"
     years = list(range(start, end + 1))
     _ensure_actors(spark, tables, actors_path, years)
-    done = {int(v) for v in written_partitions(spark, history_path, "current_year")}
+    log = f"{history_path}/_loop_log"
+    done = {int(v) for v in written_partitions(spark, log, "current_year")}
     todo = list(years)
     while todo and todo[0] in done:
         todo.pop(0)
@@ -261,6 +265,7 @@ def actors_scd_yearly_loop(
             write_snapshot(first, history_path, "current_year", rebalance=False)
         else:
             _advance(spark, history_path, actors_path, year)
+        mark_partition(spark, log, "current_year", str(year))
     return read_partition(spark, history_path, "current_year", end, ACTORS_HISTORY)
 
 

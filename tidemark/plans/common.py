@@ -79,14 +79,18 @@ def run_daily_loop(
     ``step(day, yesterday)`` returns the day's snapshot from the previous
     day's written partition (empty before ``start``).  Each day is written
     before the next starts, so a day's plan never reaches back past
-    yesterday; on restart the loop continues after the last committed day.
-    ``max_days`` stops after that many days.
+    yesterday.  A finished day is recorded under ``path/_loop_log`` (a
+    folder Spark's readers skip), also when its snapshot is empty and so has
+    no partition; on restart the loop continues after the last recorded day
+    and never recomputes a finished one.  ``max_days`` stops after that many
+    days.
     """
-    from tidemark.operators.upkeep import write_snapshot, written_partitions
+    from tidemark.operators.upkeep import mark_partition, write_snapshot, written_partitions
 
-    written = set(written_partitions(spark, path, "date"))
+    log = f"{path}/_loop_log"
+    finished = set(written_partitions(spark, log, "date"))
     todo = days(start, end)
-    while todo and todo[0].isoformat() in written:
+    while todo and todo[0].isoformat() in finished:
         todo.pop(0)
     for n, day in enumerate(todo):
         if max_days is not None and n >= max_days:
@@ -95,3 +99,4 @@ def run_daily_loop(
             spark, path, "date", day - dt.timedelta(days=1), schema
         )
         write_snapshot(step(day, prev), path, "date", rebalance=False)
+        mark_partition(spark, log, "date", day.isoformat())
