@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, licenses, quality, toxicity, urls
+from tidemark.llm import bpe, licenses, neighbours, quality, similarity, toxicity, urls, vectors
 from tidemark.llm.folds import held_out
 
 #: Scores from which a document counts as toxic, or as good.
@@ -66,3 +66,19 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """May each page be used, judged by its URL alone?"""
     return urls.judge(table(spark, tables, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Which embeddings of one label say nearly the same, and which one of each group stays?"""
+    return vectors.near_duplicates(table(spark, tables, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    rows = table(spark, tables, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents share most of their five-word phrases, and which one of each group stays?"""
+    return similarity.join(table(spark, tables, "documents"))

@@ -119,6 +119,6 @@ def roll(hashes: np.ndarray, size: int) -> np.ndarray:
                 have += width
         if width * 2 > size:
             return mix(out)
-        factor = factor * factor | np.uint64(1)
+        factor = np.uint64(int(factor) ** 2 % (1 << 64) | 1)
         run = mix(run[:-width] * factor + run[width:])
         width *= 2
