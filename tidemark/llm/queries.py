@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, licenses, neighbours, quality, similarity, toxicity, urls, vectors
+from tidemark.llm import bpe, licenses, mixing, neighbours, passages, quality, similarity, toxicity, urls, vectors
 from tidemark.llm.folds import held_out
 
 #: Scores from which a document counts as toxic, or as good.
@@ -82,3 +82,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents share most of their five-word phrases, and which one of each group stays?"""
     return similarity.join(table(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the passages that stand anywhere else too?"""
+    cut = passages.remove_repeats(table(spark, tables, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """With what probability should each document be drawn, and is it?"""
+    return mixing.sample(table(spark, tables, "documents"))
