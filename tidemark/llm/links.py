@@ -23,6 +23,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def added_up(partial: DataFrame, size: int) -> np.ndarray:
+    """The sum of rows that each hold ``size`` packed doubles, added up on the executors; zeros without rows."""
+    return partial.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(np.zeros(size), np.add, np.add)
+
+
 def in_blocks(rows: DataFrame, key: str, member: str, size: str, limit: int) -> DataFrame:
     """Rows with the column ``blocks`` for :func:`map_groups`; each pair of a key's rows shares at least one.
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.links import stored
+from tidemark.llm.links import added_up, stored
 from tidemark.llm.words import SPACED, Words, slices
 
 PROFILE = 32
@@ -81,8 +81,7 @@ def topics(profiles: DataFrame, count: int, rounds: int = 5) -> np.ndarray:
                 np.add.at(total, (own @ centres.T).argmax(1), own)
             yield pa.record_batch([pa.array([total.tobytes()])], ["sums"])
 
-        sums = profiles.select("profile").mapInArrow(add, "sums binary").rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add)
-        sums = sums.reshape(centres.shape)
+        sums = added_up(profiles.select("profile").mapInArrow(add, "sums binary"), centres.size).reshape(centres.shape)
         length = np.linalg.norm(sums, axis=1)[:, None]
         centres = np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
     return centres
@@ -161,7 +160,7 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
                 out += (words * chance).sum(0)
             yield pa.record_batch([pa.array([out.tobytes()])], ["sums"])
 
-        return table.mapInArrow(add, "sums binary").rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add).reshape(shape)
+        return added_up(table.mapInArrow(add, "sums binary"), shape[0] * wide).reshape(shape)
 
     whole, factors = expected(None), np.ones(shape)
     goals = []

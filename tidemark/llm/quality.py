@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.folds import training_labels
+from tidemark.llm.links import added_up
 from tidemark.llm.words import SPACED, Words, mix, slices
 from tidemark.session import new_run_dir
 
@@ -156,8 +157,7 @@ def fit(stats: DataFrame, labels: DataFrame, label: str = "quality", conf: Kerne
                     sums[k] += lifted[fold == k].T @ known[fold == k]
         yield pa.record_batch([pa.array([sums.tobytes()])], ["sums"])
 
-    partial = rows.mapInArrow(equations, "sums binary").rdd.map(lambda r: np.frombuffer(r[0]))
-    sums = partial.treeReduce(np.add).reshape(FOLDS, size, size + 1)
+    sums = added_up(rows.mapInArrow(equations, "sums binary"), FOLDS * size * (size + 1)).reshape(FOLDS, size, size + 1)
     if not sums[:, -1, -2].sum():
         return model
     total, ridge = sums.sum(0), np.eye(size)
