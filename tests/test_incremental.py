@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from conftest import tables
-from tidemark.operators.upkeep import written_partitions
+from tidemark.operators.upkeep import write_period, write_snapshot, written_partitions
 from tidemark.plans import actors, games, hosts, metrics, users
 
 SMALL = "sf0.001"
@@ -108,3 +108,12 @@ def test_actor_year_rerun_replaces_only_that_year(spark, scratch):
     again = actors.actors_cumulative_backfill(spark, tables(SMALL), scratch, years=[2000])
     assert spark_rows(again) == full
     assert written_partitions(spark, scratch, "year") == years
+
+
+def test_a_rerun_replaces_a_period_that_became_empty(spark, scratch):
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "date int, x int")
+    write_snapshot(rows, scratch, "date")
+    write_period(rows.where("x > 20"), scratch, "date", 2)
+    assert [tuple(r) for r in spark.read.parquet(scratch).select("date", "x").collect()] == [(1, 10)]
+    write_snapshot(rows.where("date = 2"), scratch, "date", whole=True)
+    assert [tuple(r) for r in spark.read.parquet(scratch).select("date", "x").collect()] == [(2, 20)]

@@ -77,3 +77,21 @@ def test_late_hits_go_to_the_side_output(spark, scratch, feed_files, duck_full):
         "AND received_at >= CAST(CAST(event_time AS DATE) + 3 AS TIMESTAMP)"
     ).fetchone()[0]
     assert late.count() == expected
+
+
+def test_ingestion_loses_nothing_when_files_arrive_in_any_order(spark, scratch, feed_files, duck_full):
+    """The newest file comes first, then the others after a restart, one of them twice."""
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    _deliver(feed_files[-1:], source)
+    streams.web_events_stream_ingest(spark, source, out)
+    _deliver(feed_files[:-1], source)
+    shutil.copy(feed_files[0], os.path.join(source, "web_events-again.parquet"))
+    result = streams.web_events_stream_ingest(spark, source, out, max_files_per_trigger=1)
+    assert_same(result, duck_full, reference_sql("web_events_stream_ingest"))
+
+
+@pytest.mark.parametrize("job", ["web_events_stream_ingest", "stream_user_daily_hits"])
+def test_a_feed_may_be_a_folder_of_part_files(spark, scratch, feed_files, duck_full, job):
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    _deliver(feed_files, os.path.join(source, "web_events.parquet"))
+    assert_same(getattr(streams, job)(spark, source, out), duck_full, reference_sql(job))

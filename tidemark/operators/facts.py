@@ -30,7 +30,7 @@ def dedup_by_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[st
     """
     ks = _keys(keys)
     if order_by is None:
-        return df.dropDuplicates(ks)
+        return df.distinct()  # hashes whole rows; keeping first values by key would sort them
     order = list(order_by)
     rest = [c for c in df.columns if c not in ks and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")

@@ -113,12 +113,12 @@ def player_pair_edges(details: DataFrame, by_team: bool = False) -> DataFrame:
     ``a.player < b.player``, so each unordered pair is produced once per
     game.  The pair aggregate combines map-side before its shuffle, and the
     mirror edge is emitted from the aggregate with ``inline`` (no second
-    join).  A game far larger than the others is split by adaptive
-    execution's skew-join handling.  ``by_team`` keeps pairs apart by the two
+    join).  A game's lines meet in one task; they are as many as its players.
+    ``by_team`` keeps pairs apart by the two
     abbreviations as well.
     """
     narrow = details.select("game_id", "player_id", "team_abbreviation", "pts")
-    lines = narrow.repartition(F.col("game_id")).dropDuplicates(["game_id", "player_id"])
+    lines = narrow.repartition(F.col("game_id")).distinct()
     a, b = lines.alias("a"), lines.alias("b")
     pairs = a.join(b, (F.col("a.game_id") == F.col("b.game_id")) & (F.col("a.player_id") < F.col("b.player_id")))
     same = (

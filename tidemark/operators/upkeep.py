@@ -155,13 +155,16 @@ def upsert(
     return result.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: str | Sequence[str], rebalance: bool = True) -> str:
+def write_snapshot(
+    df: DataFrame, path: str, partition_by: str | Sequence[str], rebalance: bool = True, whole: bool = False
+) -> str:
     """Persist ``df`` as a partitioned Parquet table; a rerun replaces its partitions.
 
     Dynamic partition overwrite replaces exactly the partitions present in
     ``df`` and leaves the others alone, so rerunning one day or one year
     rewrites only that partition.  Partition folders appear when the job
-    commits, so readers never see a half-written period.
+    commits, so readers never see a half-written period.  With ``whole``,
+    ``df`` is the whole table, and partitions that it lacks go too.
 
     With ``rebalance`` the rows are first rebalanced on the partition
     columns: adaptive execution then sizes the write tasks so each folder
@@ -175,13 +178,23 @@ def write_snapshot(df: DataFrame, path: str, partition_by: str | Sequence[str],
         df = df.hint("rebalance", *parts)
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*parts)
         .parquet(path)
     )
     return path
 
 
+def write_period(df: DataFrame, path: str, column: str, value: object) -> str:
+    """Replace the partition ``column=value`` of the table at ``path`` with ``df``, also when ``df`` is empty.
+
+    For jobs that compute one named day, year or month: a rerun that finds
+    nothing leaves no rows of the earlier run behind.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    return path
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by ``write_snapshot`` back with its declared schema."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

@@ -27,7 +27,7 @@ from tidemark.operators.upkeep import (
     key_violations,
     mark_partition,
     read_snapshot,
-    write_snapshot,
+    write_period, write_snapshot,
     written_partitions,
 )
 from tidemark.plans.common import feed, out_path, read_partition
@@ -191,7 +191,7 @@ def _advance(spark: SparkSession, history_path: str, actors_path: str, year: int
     prev = read_partition(spark, history_path, "current_year", year - 1, ACTORS_HISTORY)
     snap = read_partition(spark, actors_path, "year", year, ACTORS)
     nxt = dim.scd2_increment(prev, snap, "actorid", "year", TRACKED, CARRIED, year)
-    write_snapshot(nxt, history_path, "current_year", rebalance=False)
+    write_period(nxt, history_path, "current_year", year)
     return read_partition(spark, history_path, "current_year", year, ACTORS_HISTORY)
 
 
@@ -262,7 +262,7 @@ def actors_scd_yearly_loop(
         if year == start:
             snap = read_partition(spark, actors_path, "year", year, ACTORS)
             first = dim.scd2_backfill(snap, "actorid", "year", TRACKED, CARRIED, year)
-            write_snapshot(first, history_path, "current_year", rebalance=False)
+            write_period(first, history_path, "current_year", year)
         else:
             _advance(spark, history_path, actors_path, year)
         mark_partition(spark, log, "current_year", str(year))

@@ -85,7 +85,7 @@ def run_daily_loop(
     and never recomputes a finished one.  ``max_days`` stops after that many
     days.
     """
-    from tidemark.operators.upkeep import mark_partition, write_snapshot, written_partitions
+    from tidemark.operators.upkeep import mark_partition, write_period, written_partitions
 
     log = f"{path}/_loop_log"
     finished = set(written_partitions(spark, log, "date"))
@@ -98,5 +98,5 @@ def run_daily_loop(
         prev = empty(spark, schema) if day == start else read_partition(
             spark, path, "date", day - dt.timedelta(days=1), schema
         )
-        write_snapshot(step(day, prev), path, "date", rebalance=False)
+        write_period(step(day, prev), path, "date", day)
         mark_partition(spark, log, "date", day.isoformat())

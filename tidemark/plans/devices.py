@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, MapType, StringT
 
 from tidemark.functions.dates import DateLike, as_date, day_of
 from tidemark.operators import activity
-from tidemark.operators.upkeep import read_snapshot, write_snapshot, written_partitions
+from tidemark.operators.upkeep import read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
 
@@ -95,7 +95,7 @@ def user_devices_cumulated_step(
         write_snapshot(state, path, "date")
     prev = read_partition(spark, path, "date", y, USER_DEVICES)
     today = activity.daily_activity_map(browser_days(spark, tables, d, d), "user_id", "browser_type")
-    write_snapshot(activity.activity_map_step(prev, today, "user_id", d, merge=merge), path, "date", rebalance=False)
+    write_period(activity.activity_map_step(prev, today, "user_id", d, merge=merge), path, "date", d)
     return read_partition(spark, path, "date", d, USER_DEVICES)
 
 
@@ -121,8 +121,8 @@ def user_device_bitmask(spark: SparkSession, tables: str) -> DataFrame:
 def browser_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Hits and distinct users per browser type and day across all devices.
 
-    A hit counts for every distinct browser_type (NULL included) its device
-    is registered with, and for NULL when the device is NULL or unknown.
+    A hit counts for every distinct browser_type its device is registered
+    with, and for NULL when the device is NULL, unknown or has none.
     Hits are first reduced to counts per (device, day, user), so the join
     to devices sees one row per visitor and device and day.
     """
@@ -130,7 +130,7 @@ def browser_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
     per_device = events.groupBy("device_id", day_of("event_time").alias("date"), "user_id").agg(
         F.count(F.lit(1)).alias("_hits")
     )
-    browsers = feed(spark, tables, "devices").select("device_id", "browser_type").distinct()
+    browsers = feed(spark, tables, "devices").select("device_id", "browser_type").where("browser_type IS NOT NULL").distinct()
     joined = per_device.join(browsers, "device_id", "left")
     return joined.groupBy("date", "browser_type").agg(
         F.sum("_hits").cast("bigint").alias("hits"), F.count_distinct("user_id").alias("users")

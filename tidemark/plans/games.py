@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, Lo
 from tidemark.functions.clock import clock_minutes
 from tidemark.operators import dimensions as dim
 from tidemark.operators import facts
-from tidemark.operators.upkeep import assert_unique, key_violations, read_snapshot, write_snapshot
+from tidemark.operators.upkeep import assert_unique, key_violations, read_snapshot, write_period, write_snapshot
 from tidemark.plans.common import feed, out_path
 
 GAME_FACT = StructType(
@@ -54,9 +54,10 @@ def game_fact_load(
     """
     path = out_path(spark, out_dir, "game_fact")
     rows = game_fact_rows(spark, tables)
-    if seasons is not None:
-        rows = rows.where(F.col("dim_season").isin(list(seasons)))
-    write_snapshot(rows, path, "dim_season")
+    if seasons is None:
+        write_snapshot(rows, path, "dim_season", whole=True)
+    for season in seasons or []:
+        write_period(rows.where(F.col("dim_season") == season), path, "dim_season", season)
     written = read_snapshot(spark, path, GAME_FACT)
     assert_unique(written, FACT_KEY, "game fact")
     return written

@@ -73,8 +73,8 @@ def graph_load(spark: SparkSession, tables: str, out_dir: str | None = None) ->
     root = out_path(spark, out_dir, "graph")
     vertices, edges = graph_tables(spark, tables)
     # Three types each: a task writes at most three files, so no rebalance is needed.
-    write_snapshot(vertices, f"{root}/vertices", "type", rebalance=False)
-    write_snapshot(edges, f"{root}/edges", "edge_type", rebalance=False)
+    write_snapshot(vertices, f"{root}/vertices", "type", rebalance=False, whole=True)
+    write_snapshot(edges, f"{root}/edges", "edge_type", rebalance=False, whole=True)
     v = read_snapshot(spark, f"{root}/vertices", VERTICES)
     e = read_snapshot(spark, f"{root}/edges", EDGES)
     assert_unique(v, VERTEX_KEY, "vertices")
@@ -94,7 +94,7 @@ def player_out_edges(spark: SparkSession, tables: str, out_dir: str | None = Non
     partition.
     """
     root = out_path(spark, out_dir, "graph")
-    if not path_exists(spark, f"{root}/vertices"):
+    if not all(path_exists(spark, f"{root}/{name}/_SUCCESS") for name in ("vertices", "edges")):
         graph_load(spark, tables, root)
     v = read_snapshot(spark, f"{root}/vertices", VERTICES)
     e = read_snapshot(spark, f"{root}/edges", EDGES)

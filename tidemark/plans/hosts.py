@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DateType, StringType, StructField, Stru
 
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import activity, metrics
-from tidemark.operators.upkeep import assert_unique, read_snapshot, write_snapshot, written_partitions
+from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
 
@@ -65,7 +65,7 @@ def hosts_cumulated_step(spark: SparkSession, tables: str, out_dir: str | None =
     prev = read_partition(spark, path, "date", y, HOSTS_CUMULATED)
     today = host_days(spark, tables, d, d)
     step = activity.datelist_step(prev, today, "host_name", d, newest_first=True, list_col="host_activity_datelist")
-    write_snapshot(step, path, "date", rebalance=False)
+    write_period(step, path, "date", d)
     return read_partition(spark, path, "date", d, HOSTS_CUMULATED)
 
 

@@ -1,29 +1,9 @@
--- Count of rows breaking each rule; repeated deliveries are the surplus over distinct rows.
-WITH h AS (
-    SELECT w.*, d.device_id IS NOT NULL AS known
-    FROM web_events w LEFT JOIN (SELECT DISTINCT device_id FROM devices) d ON w.device_id = d.device_id
-),
-t AS (
-    SELECT CAST(COUNT(*) AS BIGINT) AS n,
-           COUNT(*) FILTER (WHERE event_time IS NULL) AS event_time_null,
-           COUNT(*) FILTER (WHERE user_id IS NULL) AS user_id_null,
-           COUNT(*) FILTER (WHERE host IS NULL) AS host_null,
-           COUNT(*) FILTER (WHERE device_id IS NULL) AS device_id_null,
-           COUNT(*) FILTER (WHERE device_id IS NOT NULL AND NOT known) AS device_unregistered,
-           COUNT(*) FILTER (WHERE received_at < event_time) AS received_before_event,
-           COUNT(*) FILTER (WHERE received_at >= CAST(CAST(event_time AS DATE) + 1 AS TIMESTAMP)) AS received_after_event_day,
-           COUNT(*) FILTER (WHERE host <> lower(regexp_replace(trim(host), '\.+$', ''))) AS host_not_normalized,
-           COUNT(*) FILTER (WHERE length(url) > 1500) AS url_too_long
-    FROM h
-),
-dup AS (SELECT (SELECT COUNT(*) FROM web_events) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM web_events)) AS repeated)
-SELECT 'event_time_null' AS rule, CAST(event_time_null AS BIGINT) AS violations, n AS rows FROM t
-UNION ALL SELECT 'user_id_null', user_id_null, n FROM t
-UNION ALL SELECT 'host_null', host_null, n FROM t
-UNION ALL SELECT 'device_id_null', device_id_null, n FROM t
-UNION ALL SELECT 'device_unregistered', device_unregistered, n FROM t
-UNION ALL SELECT 'received_before_event', received_before_event, n FROM t
-UNION ALL SELECT 'received_after_event_day', received_after_event_day, n FROM t
-UNION ALL SELECT 'host_not_normalized', host_not_normalized, n FROM t
-UNION ALL SELECT 'url_too_long', url_too_long, n FROM t
-UNION ALL SELECT 'repeated_delivery', CAST(repeated AS BIGINT), (SELECT n FROM t) FROM dup
+-- Count of rows breaking each rule; repeated rows are the surplus over distinct rows.
+SELECT 'event_time_null' AS rule, COUNT(*) AS violations FROM web_events WHERE event_time IS NULL
+UNION ALL SELECT 'host_null', COUNT(*) FROM web_events WHERE host IS NULL
+UNION ALL SELECT 'user_id_null', COUNT(*) FROM web_events WHERE user_id IS NULL
+UNION ALL SELECT 'device_id_null', COUNT(*) FROM web_events WHERE device_id IS NULL
+UNION ALL SELECT 'device_unregistered', COUNT(*) FROM web_events w
+    WHERE device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM devices d WHERE d.device_id = w.device_id)
+UNION ALL SELECT 'received_before_event', COUNT(*) FROM web_events WHERE received_at < event_time
+UNION ALL SELECT 'repeated_row', (SELECT COUNT(*) FROM web_events) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM web_events))

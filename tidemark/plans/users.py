@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, StructField, Str
 from tidemark.functions.bits import bit_pattern
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import activity, engagement
-from tidemark.operators.upkeep import assert_unique, read_snapshot, write_snapshot, written_partitions
+from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 
 # The date-list range of the January 2023 load: the last day of 2022 through January 31.
@@ -85,7 +85,7 @@ def _users_step(
     prev = read_partition(spark, path, "date", day - dt.timedelta(days=1), USERS_CUMULATED)
     today = active_days(spark, tables, max(day, start), day)
     snap = activity.datelist_step(prev, today, "user_id", day, newest_first=newest_first)
-    write_snapshot(snap, path, "date", rebalance=False)
+    write_period(snap, path, "date", day)
 
 
 def _ensure_state(

@@ -10,9 +10,6 @@ from tidemark.operators.upkeep import read_snapshot
 from tidemark.plans.common import feed, out_path
 from tidemark.sources.tables import SCHEMAS
 
-# Longest URL text the downstream page tables accept.
-MAX_URL_CHARS = 1500
-
 
 def web_events_dedup(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the hit feed without repeated deliveries, partitioned by event date.
@@ -23,6 +20,7 @@ def web_events_dedup(spark: SparkSession, tables: str, out_dir: str | None = Non
     """
     path = out_path(spark, out_dir, "web_events_clean")
     clean = feed(spark, tables, "web_events").distinct().withColumn("event_date", day_of("event_time"))
+    clean = clean.hint("rebalance", "event_date")  # files of a day come from few tasks
     clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(path)
     return read_snapshot(spark, path, SCHEMAS["web_events"])
 
@@ -46,34 +44,26 @@ def late_arrival_days(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def web_events_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows of the hit feed breaking each quality rule, one row per rule.
+    """Rows of the hit feed breaking each of seven quality rules: ``rule`` and ``violations``.
 
-    Columns: ``rule``, ``violations`` (rows breaking it; for repeated
-    deliveries the surplus copies) and ``rows`` (all rows).  Row-level rules
-    are counted in one aggregate; unregistered devices need an equi-join to
-    the distinct registered ids; repeats need one distinct count.
+    A repeated row counts as often as it surpasses its first delivery.  Row
+    rules take one scan.  For unregistered devices the hits are counted per
+    device first, so a busy device is one row in the join.
     """
     hits = feed(spark, tables, "web_events")
-    registered = feed(spark, tables, "devices").select("device_id").distinct().withColumn("_known", F.lit(True))
-    flagged = hits.join(registered, "device_id", "left")
-    host = F.col("host")
     rules = {
         "event_time_null": F.col("event_time").isNull(),
+        "host_null": F.col("host").isNull(),
         "user_id_null": F.col("user_id").isNull(),
-        "host_null": host.isNull(),
         "device_id_null": F.col("device_id").isNull(),
-        "device_unregistered": F.col("device_id").isNotNull() & F.col("_known").isNull(),
         "received_before_event": F.col("received_at") < F.col("event_time"),
-        "received_after_event_day": F.col("received_at") >= next_midnight(day_of("event_time")),
-        "host_not_normalized": host != F.lower(F.regexp_replace(F.trim(host), r"\.+$", "")),
-        "url_too_long": F.length("url") > MAX_URL_CHARS,
     }
-    per_row = flagged.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in rules.items()]
+    counts = hits.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
+    by_row = counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in rules])))
+    per_device = hits.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
+    unknown = per_device.join(feed(spark, tables, "devices").select("device_id"), "device_id", "left_anti")
+    copies = hits.groupBy(*hits.columns).agg((F.count(F.lit(1)) - 1).alias("hits"))
+    total = F.coalesce(F.sum("hits"), F.lit(0)).alias("violations")
+    return by_row.unionByName(unknown.agg(total).withColumn("rule", F.lit("device_unregistered"))).unionByName(
+        copies.agg(total).withColumn("rule", F.lit("repeated_row"))
     )
-    entries = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in rules])
-    row_rules = per_row.select(F.inline(entries), F.col("_rows").alias("rows"))
-    repeats = hits.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*[F.col(c) for c in hits.columns])).alias("_distinct")
-    ).select(F.lit("repeated_delivery").alias("rule"), (F.col("rows") - F.col("_distinct")).alias("violations"), "rows")
-    return row_rules.unionByName(repeats)

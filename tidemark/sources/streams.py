@@ -17,13 +17,10 @@ def read_table_stream(
     """Stream feed ``name`` from the parquet files arriving in ``folder``.
 
     The schema is the feed's declared one; nothing is inferred.  ``file_glob``
-    selects the feed's files when the folder holds other feeds too (by default
-    ``<name>*.parquet``).  ``max_files_per_trigger`` bounds a micro-batch.
+    selects the feed's files, or folders of part files, when the folder holds
+    other feeds too (by default ``<name>*.parquet``).  ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", file_glob or f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob or f'{name}*.parquet'}")

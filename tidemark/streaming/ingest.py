@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.upkeep import write_period, written_partitions
 from tidemark.sources.streams import read_table_stream
 from tidemark.sources.tables import SCHEMAS
 
@@ -35,48 +38,44 @@ def ingest_web_events(
     paths: IngestPaths,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    allowed_disorder: str = "1 day",
 ) -> None:
-    """Run the ingestion streams until the files present in ``source`` are consumed.
-
-    Two queries share the source: rows with an event time are deduplicated
-    over all seven columns and appended to the ingested table; rows without
-    one go unchanged to the quarantine table.  Both sinks are Parquet file
-    sinks with their own checkpoints, so a restart resumes after the last
-    committed batch with no loss and no duplicates.
-
-    Copies of a hit share ``received_at``, so deduplication state only has
-    to live for ``allowed_disorder`` of arrival time; the watermark on
-    arrival bounds it.  Late event times are kept however late.
+    """Run the ingestion until the files present in ``source`` are consumed.
+
+    Distinct rows with an event time go to the ingested table, the others
+    unchanged to the quarantine table.  Files may arrive in any order, and hits
+    however late: each batch is compared with the rows already ingested for its
+    arrival days, as copies of a hit share ``received_at``.  Both tables are
+    partitioned by batch, so a batch replayed after a stop replaces its own
+    rows: nothing is lost, nothing doubled.
     """
     raw = read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger)
     cols = [f.name for f in SCHEMAS["web_events"].fields]
-    clean = (
-        raw.where(F.col("event_time").isNotNull())
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", allowed_disorder)
-        .dropDuplicates([*cols, "_arrival"])
-        .select(*cols)
-    )
-    quarantined = raw.where(F.col("event_time").isNull())
-    queries = [
-        clean.writeStream.format("parquet")
-        .option("path", paths.ingested)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_period(batch.where(F.col("event_time").isNull()), paths.quarantine, "batch", batch_id)
+        fresh = batch.where(F.col("event_time").isNotNull()).distinct()
+        earlier = [b for b in written_partitions(session, paths.ingested, "batch") if int(b) < batch_id]
+        if earlier:
+            arrived = fresh.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+            known = session.read.schema(SCHEMAS["web_events"]).parquet(*[f"{paths.ingested}/batch={b}" for b in earlier])
+            known = known.where(F.col("received_at").between(F.lit(arrived["first"]), F.lit(arrived["last"])))
+            known = known.select(*[F.col(c).alias(f"_{c}") for c in cols])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]
+            fresh = fresh.join(known, reduce(and_, same), "left_anti")
+        write_period(fresh, paths.ingested, "batch", batch_id)
+
+    (
+        raw.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", paths.checkpoint("ingested"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(),
-        quarantined.writeStream.format("parquet")
-        .option("path", paths.quarantine)
-        .option("checkpointLocation", paths.checkpoint("quarantine"))
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
+        .start()
+        .awaitTermination()
+    )
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """Read a streaming sink's committed files (through its metadata log)."""
-    return spark.read.schema(SCHEMAS["web_events"]).parquet(path)
+    """The rows ingested so far; none before the first batch."""
+    if not written_partitions(spark, path, "batch"):
+        return spark.createDataFrame([], SCHEMAS["web_events"])
+    return spark.read.schema(SCHEMAS["web_events"]).parquet(path).select(*SCHEMAS["web_events"].fieldNames())
