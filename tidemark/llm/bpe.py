@@ -34,7 +34,7 @@ PIECES = regex.compile(
 )
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 SEGMENT = 1 << 18
-REMEMBERED = 600_000
+REMEMBERED = 350_000
 
 # A pair's entry holds its rank above 32 bits of the merged token's id.
 MERGED = (1 << 32) - 1
