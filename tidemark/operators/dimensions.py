@@ -367,18 +367,20 @@ def period_over_period(
     period: str,
     measures: Mapping[str, Column],
     consecutive_only: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each measure next to its value in the preceding period, and the change.
 
     ``measures`` maps an output name to a column of ``df``.  With
     ``consecutive_only`` the previous value is taken only from period
-    ``p - 1``; otherwise from the previous row of the entity.
+    ``p - 1``; otherwise from the previous row of the entity.  Columns named
+    in ``carry`` are kept as they are.
     """
     ks = _keys(keys)
     w = Window.partitionBy(*ks).orderBy(period)
-    base = df.select(*ks, period, *[c.alias(n) for n, c in measures.items()])
+    base = df.select(*ks, period, *carry, *[c.alias(n) for n, c in measures.items()])
     prev_ok = (F.lag(period).over(w) == F.col(period) - 1) if consecutive_only else F.lit(True)
-    cols = [*ks, period]
+    cols = [*ks, period, *carry]
     for n in measures:
         prev = F.when(prev_ok, F.lag(n).over(w))
         cols += [F.col(n), prev.alias(f"prev_{n}"), (F.col(n) - prev).alias(f"{n}_change")]

@@ -96,3 +96,21 @@ def cohort_retention(
         "active_users",
         (F.col("active_users") / size).cast("double").alias("retention"),
     )
+
+
+def growth_states(snapshots: DataFrame, keys: str | Sequence[str], dates: str = "dates_active", day_col: str = "date") -> DataFrame:
+    """Label each row of a date-list snapshot by the activity of its day and of the day before.
+
+    Active on the first day ever: ``new``; on both days: ``retained``; on the day
+    only: ``resurrected``; on the day before only: ``churned``; on neither: ``stale``.
+    """
+    today = F.array_contains(dates, F.col(day_col))
+    yesterday = F.array_contains(dates, F.date_sub(day_col, 1))
+    first = F.array_min(dates)
+    state = (
+        F.when(first == F.col(day_col), "new").when(today & yesterday, "retained").when(today, "resurrected")
+        .when(yesterday, "churned").otherwise("stale")
+    )
+    return snapshots.select(
+        *_keys(keys), day_col, first.alias("first_active_date"), F.array_max(dates).alias("last_active_date"), state.alias("state")
+    )

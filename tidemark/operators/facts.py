@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import clock_minutes
@@ -125,3 +125,52 @@ def season_records(games: DataFrame) -> DataFrame:
         "home_wins",
         (F.col("wins") / F.col("games")).cast("double").alias("win_pct"),
     )
+
+
+def team_spells(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Type-2 history of each player's team: one row per unbroken run of games for a team.
+
+    Players who sat out count; lines of unknown games do not.  Seasons and gaps do
+    not end a spell, and a return to a former team starts a new one.
+    """
+    lines = dedup_by_key(details.select("game_id", "player_id", "team_id"), ["game_id", "player_id"])
+    played = lines.join(games.select("game_id", "game_date_est").distinct(), "game_id")
+    in_order = Window.partitionBy("player_id").orderBy("game_date_est", "game_id")
+    moved = F.coalesce(F.lag("team_id").over(in_order) != F.col("team_id"), F.lit(True))
+    numbered = played.withColumn("_moved", moved).withColumn("spell", F.count_if("_moved").over(in_order).cast("int"))
+    spells = numbered.groupBy("player_id", "spell", "team_id").agg(
+        F.min("game_date_est").alias("start_date"), F.max("game_date_est").alias("end_date"), F.count(F.lit(1)).alias("games")
+    )
+    is_last = F.lead("spell").over(Window.partitionBy("player_id").orderBy("spell")).isNull()
+    names = teams.select("team_id", F.col("abbreviation").alias("team_abbreviation")).distinct()
+    return spells.withColumn("is_current", is_last).join(names, "team_id", "left").select(
+        "player_id", "spell", "team_id", "team_abbreviation", "start_date", "end_date", "games", "is_current"
+    )
+
+
+def score_sides(games: DataFrame) -> DataFrame:
+    """Both sides of each game with their final points."""
+    g = dedup_by_key(games.select("game_id", "home_team_id", "visitor_team_id", "pts_home", "pts_away"), ["game_id"])
+    side = lambda team, points: F.struct(F.col(team).alias("team_id"), F.col(points).alias("game_points"))
+    return g.select("game_id", F.inline(F.array(side("home_team_id", "pts_home"), side("visitor_team_id", "pts_away"))))
+
+
+def reconcile_points(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Compare the points of each team's box-score lines with its final score in the game.
+
+    ``status`` names the first thing that is wrong: the game or the team in it is
+    unknown, there is no score, there are no lines, or the points differ.
+    """
+    lines = dedup_by_key(details.select("game_id", "player_id", "team_id", "pts"), ["game_id", "player_id"])
+    summed = lines.groupBy("game_id", "team_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("pts").alias("line_points"))
+    sides = score_sides(games).withColumn("_side", F.lit(True))
+    known = games.select("game_id").distinct().withColumn("_known", F.lit(True))
+    both = summed.join(sides, ["game_id", "team_id"], "full").join(known, "game_id", "left")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    both = both.withColumns({"lines": zero("lines"), "line_points": zero("line_points")})
+    status = (
+        F.when(F.col("_known").isNull(), "unknown_game").when(F.col("_side").isNull(), "unknown_team")
+        .when(F.col("game_points").isNull(), "no_score").when(F.col("lines") == 0, "no_lines")
+        .when(F.col("line_points") != F.col("game_points"), "points_differ").otherwise("match")
+    )
+    return both.select("game_id", "team_id", "lines", "line_points", "game_points", status.alias("status"))

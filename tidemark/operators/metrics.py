@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.arrays import dense_slots, put_slot
@@ -248,3 +248,21 @@ def merge_days_into_arrays(
         lambda i: F.coalesce(F.try_element_at(m, i), F.try_element_at(a, i), F.lit(0.0)),
     )
     return joined.select(*ks, F.lit(m0).alias("month_start"), F.lit(metric_name).alias("metric_name"), arr.alias("metric_array"))
+
+
+def daily_metric_versions(hits: DataFrame, key: str, visitor: str, time: str, received: str) -> DataFrame:
+    """Every version of an entity's daily hits and distinct visitors, as late hits became known.
+
+    A version is valid from a day on which hits of the entity's day were received,
+    through the day before the next version.  A visitor counts from the first day
+    on which one of their hits was known.
+    """
+    known = hits.groupBy(key, day_of(time).alias("date"), visitor, day_of(received).alias("valid_from")).agg(F.count(F.lit(1)).alias("hits"))
+    first = F.min("valid_from").over(Window.partitionBy(key, "date", visitor))
+    known = known.withColumn("_is_new", F.col(visitor).isNotNull() & (F.col("valid_from") == first))
+    per_day = known.groupBy(key, "date", "valid_from").agg(F.sum("hits").alias("hits"), F.count_if("_is_new").alias("visitors"))
+    versions = Window.partitionBy(key, "date").orderBy("valid_from")
+    return per_day.select(
+        key, "date", "valid_from", F.date_sub(F.lead("valid_from").over(versions), 1).alias("valid_to"),
+        F.sum("hits").over(versions).alias("site_hits"), F.sum("visitors").over(versions).alias("unique_visitors"),
+    )

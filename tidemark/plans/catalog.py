@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import actors, devices, games, graph, hosts, metrics, streams, users, web
+from tidemark.plans import actors, devices, games, graph, hosts, metrics, streams, users, visits, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -87,4 +87,12 @@ JOBS: dict[str, Job] = {
     "host_activity_bitmask": hosts.host_activity_bitmask,
     "host_metric_arrays_step": metrics.host_metric_arrays_step,
     "stream_user_metric_arrays": streams.stream_user_metric_arrays,
+    "user_sessions": visits.user_sessions,
+    "user_journeys": visits.user_journeys,
+    "user_growth_accounting": users.user_growth_accounting,
+    "host_daily_metrics_history": hosts.host_daily_metrics_history,
+    "player_team_history": games.player_team_history,
+    "box_score_reconciliation": games.box_score_reconciliation,
+    "user_device_groups": devices.user_device_groups,
+    "player_head_to_head_scores": graph.player_head_to_head_scores,
 }

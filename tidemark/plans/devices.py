@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, MapType, StringT
 
 from tidemark.functions.dates import DateLike, as_date, day_of
 from tidemark.operators import activity
+from tidemark.operators.components import components, stored
 from tidemark.operators.upkeep import read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
@@ -170,3 +171,25 @@ def user_devices_cumulated_daily_loop(
 
     run_daily_loop(spark, path, as_date(start), as_date(end), step, USER_DEVICES, max_days)
     return read_snapshot(spark, path, USER_DEVICES)
+
+
+def user_device_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Users who share devices, directly or through other users, as groups named by their smallest user id.
+
+    Each device links its users to the smallest of them, so a device with many
+    users adds one link for each, not one for each pair.
+    """
+    hits = feed(spark, tables, "web_events").where("user_id IS NOT NULL").select("user_id", "device_id").distinct()
+    hits = stored(hits, "user_devices")
+    devices = hits.where("device_id IS NOT NULL")
+    lowest = devices.groupBy("device_id").agg(F.min("user_id").alias("root"))
+    roots = components(devices.join(lowest, "device_id").select(F.col("user_id").alias("id"), "root"))
+    roots = roots.select(F.col("id").alias("user_id"), "root")
+    users = hits.select("user_id").distinct().join(roots, "user_id", "left")
+    users = users.select("user_id", F.coalesce("root", "user_id").alias("group_id"))
+    # A device's users are all in one group, so it counts where its smallest user is.
+    owned = lowest.groupBy(F.col("root").alias("user_id")).agg(F.count(F.lit(1)).alias("devices"))
+    sizes = users.join(owned, "user_id", "left").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_users"), F.coalesce(F.sum("devices"), F.lit(0)).alias("group_devices")
+    )
+    return users.join(sizes, "group_id").select("user_id", "group_id", "group_users", "group_devices")

@@ -101,11 +101,8 @@ def player_season_over_season(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.sum("m_pts"), F.lit(0)).cast("bigint").alias("points"),
     )
     ppg = F.when(F.col("games_played") > 0, F.col("points") / F.col("games_played")).cast("double")
-    pop = dim.period_over_period(
-        per.withColumn("ppg", ppg), "dim_player_id", "dim_season", {"ppg": F.col("ppg")}
-    )
-    return per.join(pop, ["dim_player_id", "dim_season"]).select(
-        "dim_player_id", "dim_season", "games_played", "points", "ppg", "prev_ppg", F.col("ppg_change")
+    return dim.period_over_period(
+        per, "dim_player_id", "dim_season", {"ppg": ppg}, carry=["games_played", "points"]
     )
 
 
@@ -122,3 +119,24 @@ def game_details_key_violations(spark: SparkSession, tables: str) -> DataFrame:
 def games_key_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Game ids occurring more than once in the games feed."""
     return key_violations(_games(spark, tables), ["game_id"], "rows")
+
+
+def player_team_history(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per player and spell with a team, in order."""
+    return facts.team_spells(_details(spark, tables), _games(spark, tables), feed(spark, tables, "teams"))
+
+
+def box_score_reconciliation(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Check box-score points against final scores, per game and team.
+
+    Writes the report to ``report/`` below ``out_dir``, and the lines that fit no
+    game, or no side of their game, to ``quarantine/``; a rerun replaces both.
+    """
+    root = out_path(spark, out_dir, "box_score_reconciliation")
+    report = facts.reconcile_points(_details(spark, tables), _games(spark, tables))
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    written = spark.read.schema(report.schema).parquet(f"{root}/report")
+    astray = written.where(F.col("status").isin("unknown_game", "unknown_team")).select("game_id", "team_id", "status")
+    lines = facts.dedup_by_key(_details(spark, tables), ["game_id", "player_id"])
+    lines.join(astray, ["game_id", "team_id"]).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return written

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.operators import graph as g
+from tidemark.operators.ranking import link_scores
 from tidemark.operators.upkeep import assert_domains, assert_unique, read_snapshot, write_snapshot
 from tidemark.plans.common import feed, out_path, path_exists
 
@@ -99,3 +101,12 @@ def player_out_edges(spark: SparkSession, tables: str, out_dir: str | None = Non
     v = read_snapshot(spark, f"{root}/vertices", VERTICES)
     e = read_snapshot(spark, f"{root}/edges", EDGES)
     return g.out_edges(v, e, "player", "player")
+
+
+def player_head_to_head_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Rate players by the points they scored against opponents, more so against highly rated ones."""
+    edges = player_pair_edges(spark, tables).where("edge_type = 'plays_against'")
+    points = F.coalesce(F.get_json_object("properties", "$.subject_points").cast("double"), F.lit(0.0))
+    links = edges.select(F.col("object_identifier").alias("giver"), F.col("subject_identifier").alias("taker"), points.alias("weight"))
+    players = player_vertices(spark, tables).select(F.col("identifier").alias("id"))
+    return link_scores(players, links).withColumnRenamed("id", "player_id")

@@ -128,3 +128,9 @@ def host_activity_bitmask(spark: SparkSession, tables: str) -> DataFrame:
     """
     snap = host_snapshots(spark, tables, snapshot_dates=[RANGE_END])
     return activity.activity_bitmask(snap, "host_name", "host_activity_datelist", RANGE_END)
+
+
+def host_daily_metrics_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each host's daily hits and visitors, to reproduce past reports."""
+    hits = feed(spark, tables, "web_events").where("host IS NOT NULL AND event_time IS NOT NULL").withColumnRenamed("host", "host_name")
+    return metrics.daily_metric_versions(hits, "host_name", "user_id", "event_time", "received_at")

@@ -207,3 +207,8 @@ __all__ = [
     "users_cumulated_step_newest_first",
 ]
 
+
+
+def user_growth_accounting(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user on each day since the first active one: new, retained, resurrected, churned or stale."""
+    return engagement.growth_states(users_cumulated_snapshots(spark, tables), "user_id")
