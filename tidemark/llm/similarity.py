@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.links import components, in_blocks, local_roots, map_groups, pairs, stored
+from tidemark.llm.links import in_blocks, local_roots, map_groups, pairs
 from tidemark.llm.words import SPACED, Words, slices
+from tidemark.operators.components import components, stored
 
 BANDS, DEPTH = 24, 4
 HASHES = BANDS * DEPTH

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.links import components, in_blocks, local_roots, map_groups, pairs, stored
+from tidemark.llm.links import in_blocks, local_roots, map_groups, pairs
+from tidemark.operators.components import components, stored
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
