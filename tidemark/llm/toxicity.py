@@ -75,8 +75,11 @@ def _train(texts: list[pa.Array], labels: np.ndarray, weights: np.ndarray, bias:
         slots = np.unique(own >> SKETCH_BITS)
         seen[slots] += seen[slots] < 60_000
     docs = [own[seen[own >> SKETCH_BITS] >= conf.min_docs] for own in by_document()]
-    known, places = np.unique(np.concatenate(docs) if docs else np.empty(0, np.uint64), return_inverse=True)
-    docs = np.split(places, np.cumsum([len(d) for d in docs])[:-1]) if docs else []
+    known = np.empty(0, np.uint64)
+    for first in range(0, len(docs), 500):  # in parts: sorting all at once takes several times their memory
+        known = np.union1d(known, np.concatenate(docs[first : first + 500]))
+    for i, own in enumerate(docs):
+        docs[i] = np.searchsorted(known, own).astype(np.int32)
     z, n = np.zeros(len(known)), np.zeros(len(known))
     bias_n = 1.0
 
