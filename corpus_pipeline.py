@@ -50,8 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document, and the length of the text that they decode to."""
-    file = tokenizer_file()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, file), file)
+    decoded = bpe.encode_documents(docs, tokenizer_file(), decoded=True)
     return decoded.select("doc_id", "n_tokens", F.length("text").cast("long").alias("n_chars"), "tokens")
 
 

@@ -58,6 +58,7 @@ def tokenizer_file() -> str:
 def test_encoding_equals_the_tokenizers_library_and_decodes_back(docs, texts):
     encoded = bpe.encode_documents(docs, tokenizer_file())
     found = {r["doc_id"]: r for r in bpe.decode_documents(encoded, tokenizer_file()).collect()}
+    assert found == {r["doc_id"]: r for r in bpe.encode_documents(docs, tokenizer_file(), decoded=True).collect()}
     library = Tokenizer.from_file(tokenizer_file())
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids

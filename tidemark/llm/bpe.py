@@ -216,12 +216,13 @@ def _read(path: str):
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Encode every text: ``doc_id``, ``n_tokens`` (long) and ``tokens`` (packed ids).
 
     One row per input row, repeated rows and null ids included.  A null or empty
-    text has no tokens.  Other columns are not carried.  The driver reads
-    ``tokenizer_file`` and sends it to the tasks.
+    text has no tokens.  Other columns are not carried.  With ``decoded`` the column
+    ``text`` holds what the tokens decode to; a task then needs one Python process
+    for both ways.  The driver reads ``tokenizer_file`` and sends it to the tasks.
     """
     raw = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_file))
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
@@ -230,10 +231,16 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
         own = tokenizer(raw.value)
         for part in (p for b in batches for p in slices(b, "text")):
             packed = [own.encode(t or "") for t in part.column("text").to_pylist()]
-            counts = pa.array([len(p) // 4 for p in packed], pa.int64())
-            yield pa.record_batch([part.column("doc_id"), counts, pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "tokens"])
-
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary")
+            columns = {
+                "doc_id": part.column("doc_id"),
+                "n_tokens": pa.array([len(p) // 4 for p in packed], pa.int64()),
+                "tokens": pa.array(packed, pa.binary()),
+            }
+            if decoded:
+                columns["text"] = pa.array(map(own.decode, packed), pa.string())
+            yield pa.record_batch(columns)
+
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = ("doc_id", "n_tokens")) -> DataFrame:

@@ -56,8 +56,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode each document; token count, and digests of the ids and the decoded text."""
-    file = tokenizer_file()
-    decoded = bpe.decode_documents(bpe.encode_documents(table(spark, tables, "documents"), file), file)
+    decoded = bpe.encode_documents(table(spark, tables, "documents"), tokenizer_file(), decoded=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
