@@ -113,8 +113,9 @@ def join(docs: DataFrame, least: float = 0.8, size: int = 5, tolerance: float =
     alone = sketches.join(apart.select("id", F.col("a").alias("x"), F.col("b").alias("y")), (F.col("doc_id") == F.col("id")) & (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")))
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):  # each text becomes BANDS rows
+                batch = whole.slice(first, 1000)
                 signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, BANDS, DEPTH).astype(np.uint64)
                 keys = (signed * _FACTORS[:DEPTH]).sum(2, dtype=np.uint64) * _FACTORS[4] + np.arange(BANDS, dtype=np.uint64)
                 small = pa.array([s.tobytes() for s in (signed.reshape(len(signed), -1) & np.uint64(255)).astype(np.uint8)], pa.binary())
