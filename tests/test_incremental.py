@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -117,3 +119,13 @@ def test_a_rerun_replaces_a_period_that_became_empty(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(scratch).select("date", "x").collect()] == [(1, 10)]
     write_snapshot(rows.where("date = 2"), scratch, "date", whole=True)
     assert [tuple(r) for r in spark.read.parquet(scratch).select("date", "x").collect()] == [(2, 20)]
+
+
+def test_a_month_lost_while_being_replaced_is_built_again(spark, scratch):
+    """Only the log of finished days is left; the loop does not take their month for empty."""
+    before, after = os.path.join(scratch, "before"), os.path.join(scratch, "after")
+    span = {"start": "2023-01-01", "end": "2023-01-03"}
+    first = metrics.host_metric_arrays_daily_loop(spark, tables("sf0.001"), before, **span).collect()
+    shutil.copytree(os.path.join(before, "_loop_log"), os.path.join(after, "_loop_log"))
+    again = metrics.host_metric_arrays_daily_loop(spark, tables("sf0.001"), after, **span).collect()
+    assert first and sorted(again, key=str) == sorted(first, key=str)

@@ -205,14 +205,16 @@ def host_metric_arrays_daily_loop(
     Below ``out_dir``: ``host_array_metrics/`` (by month) and ``_loop_log/``,
     where a day's marker is written after its upsert committed.  A restart
     continues with the first day without a marker; a day interrupted between
-    its upsert and its marker is simply rerun, which changes nothing.
+    its upsert and its marker is simply rerun, which changes nothing.  A month
+    lost by a stop while it was being replaced is built again from its first day.
     """
     s, e = as_date(start), as_date(end)
     root = out_path(spark, out_dir, "host_array_metrics_loop")
     path, log = f"{root}/host_array_metrics", f"{root}/_loop_log"
     done = set(written_partitions(spark, log, "day"))
     todo = days(s, e)
-    while todo and todo[0].isoformat() in done:
+    months = written_partitions(spark, path, "month_start")
+    while todo and todo[0].isoformat() in done and todo[0].replace(day=1).isoformat() in months:
         todo.pop(0)
     for n, d in enumerate(todo):
         if max_days is not None and n >= max_days:
