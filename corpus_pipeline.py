@@ -2,13 +2,16 @@
 
 Each stage takes the session, the documents its predecessor kept, and the folder
 of the tables, and returns a DataFrame; all but the last return documents.
+
+Ids may be null or repeated, so the first stage gives every row a key of its own,
+by which the later ones decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, mixing, passages, similarity, toxicity
@@ -16,27 +19,47 @@ from tidemark.llm.queries import TOXIC, table, tokenizer_file
 from tidemark.operators.components import stored
 
 
+#: The column with each row's own key.
+ROW = "__row"
+
+
+def _others(docs: DataFrame) -> tuple[str, ...]:
+    return tuple(c for c in docs.columns if c != "text")
+
+
+def _unpacked(docs: DataFrame) -> dict[str, Column]:
+    """Where the columns of ``docs`` are once an operator has carried all but the text in ``rest``."""
+    return {c: F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns}
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not among the rejected; a null id never is."""
-    return docs.join(rejected.select(F.col("doc_id").alias("__rejected")), docs["doc_id"] == F.col("__rejected"), "left_anti")
+    """The rows whose keys are not among the rejected."""
+    return docs.join(rejected.select(F.col(ROW).alias("__rejected")), docs[ROW] == F.col("__rejected"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject, each with a key.
+
+    The keys hold once the result is written; computed again, they may differ.
+    """
     model = toxicity.fit(docs, table(spark, tables, "labels"))
-    return _without(docs, toxicity.score(docs, model).where(F.col("score") >= TOXIC))
+    kept = toxicity.score(docs, model, carry=_others(docs)).where(F.col("score") < TOXIC)
+    return kept.select(*[c.alias(name) for name, c in _unpacked(docs).items()], F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates; those without text all stay."""
-    return _without(docs, similarity.join(docs).where(~F.col("kept")))
+    """One document of each group of near-duplicates, that with the smallest id; those without text all stay."""
+    linked = similarity.join(docs, doc_id=ROW).where("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id")
+    linked = stored(linked.join(docs.select(ROW, "doc_id"), ROW), "linked")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = linked.groupBy("class_id").agg(F.min(order).alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    return _without(docs, linked.join(first, ROW, "left_anti"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages that stand anywhere else; others keep their text as it is."""
-    others = tuple(c for c in docs.columns if c != "text")
-    cut = passages.remove_repeats(docs, carry=others, tidy=False)
-    columns = {c: F.col(f"rest.`{c}`") for c in others} | {"text": F.col("text")}
+    cut = passages.remove_repeats(docs, doc_id=ROW, carry=_others(docs), tidy=False)
+    columns = _unpacked(docs)
     if "n_chars" in columns:
         shorter = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.col("n_removed") > 0, shorter).otherwise(columns["n_chars"])
@@ -44,8 +67,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics approach their targets."""
-    return _without(docs, mixing.sample(docs).where(~F.col("sampled")))
+    """Documents drawn so that sources, languages and topics approach their targets.
+
+    The draw follows the id, or the text where there is none, and not the key: so it
+    can be repeated however the rows are dealt.
+    """
+    named = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    drawn = mixing.sample(named, carry=(ROW,))
+    return _without(docs, drawn.where(~F.col("sampled")).select(f"rest.{ROW}"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

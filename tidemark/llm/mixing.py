@@ -46,10 +46,12 @@ class Mix:
     seed: int = 1
 
 
-def profile(docs: DataFrame, doc_id: str, text: str, source: str, lang: str) -> DataFrame:
-    """Per row: id, source, language, number of words, and a short direction of its longer words."""
+def profile(docs: DataFrame, doc_id: str, text: str, source: str, lang: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per row: id, source, language, number of words, a short direction of its longer words, and ``carry`` in ``rest``."""
     name = lambda c: F.coalesce(docs[c].cast("string"), F.lit(""))
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), name(source).alias("source"), name(lang).alias("lang"), docs[text].alias("text"))
+    rest = [F.struct(*[docs[c].alias(c) for c in carry]).alias("rest")] if carry else []
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), name(source).alias("source"), name(lang).alias("lang"), docs[text].alias("text"), *rest)
+    carried = ["rest"] if carry else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
@@ -61,9 +63,12 @@ def profile(docs: DataFrame, doc_id: str, text: str, source: str, lang: str) ->
             sums = sums.reshape(-1, PROFILE)
             sums /= np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
             packed = pa.array([s.tobytes() for s in sums.astype(np.float32)], pa.binary())
-            yield pa.record_batch([*(part.column(c) for c in ("doc_id", "source", "lang")), pa.array(words.counts()), packed], ["doc_id", "source", "lang", "n_words", "profile"])
+            yield pa.record_batch([*(part.column(c) for c in ("doc_id", "source", "lang")), pa.array(words.counts()), packed, *map(part.column, carried)], ["doc_id", "source", "lang", "n_words", "profile", *carried])
 
-    return rows.mapInArrow(run, "doc_id long, source string, lang string, n_words long, profile binary")
+    schema = "doc_id long, source string, lang string, n_words long, profile binary"
+    if carry:
+        schema += f", rest {rows.schema['rest'].dataType.simpleString()}"
+    return rows.mapInArrow(run, schema)
 
 
 def _profiles(column: pa.Array) -> np.ndarray:
@@ -106,16 +111,17 @@ def _factors(words: np.ndarray, targets: np.ndarray, cells: np.ndarray) -> np.nd
     return factor
 
 
-def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang") -> DataFrame:
+def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang", carry: tuple[str, ...] = ()) -> DataFrame:
     """Draw documents so that sources, languages and topics approach their targets.
 
     Returns one row per input row: ``doc_id``, ``source``, ``lang``, ``topic``,
-    ``n_words``, ``probability`` and ``sampled``.  A null source or language counts
-    as the empty name.  Languages beyond the ``languages`` largest are raked as one.
+    ``n_words``, ``probability`` and ``sampled``, then ``rest``, a struct of the columns
+    ``carry``, if any.  A null source or language counts as the empty name.  Languages beyond the ``languages`` largest are raked as one.
     Empty texts have no weight and are always drawn.  The draw depends on the id and
     the seed alone, so it can be repeated.
     """
-    profiles = stored(profile(docs, doc_id, text, source, lang), "profiles")
+    profiles = stored(profile(docs, doc_id, text, source, lang, carry), "profiles")
+    carried = ["rest"] if carry else []
     centres = topics(profiles, mix.topics)
     wide = max(1, len(centres))
     found = profiles.groupBy("lang").agg(F.sum("n_words").alias("n")).orderBy(F.desc("n"), "lang").limit(mix.languages).collect()
@@ -127,10 +133,11 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
             own = _profiles(batch.column("profile"))
             topic = (own @ centres.T).argmax(1) if len(centres) else np.zeros(len(own), np.int64)
             language = np.array([place.get(name, len(names)) for name in batch.column("lang").to_pylist()], dtype=np.int64)
-            kept = [batch.column(c) for c in ("doc_id", "source", "lang", "n_words")]
-            yield pa.record_batch([*kept, pa.array(topic.astype(np.int32)), pa.array((language * wide + topic).astype(np.int32))], ["doc_id", "source", "lang", "n_words", "topic", "cell"])
+            kept = ["doc_id", "source", "lang", "n_words", *carried]
+            yield pa.record_batch([*map(batch.column, kept), pa.array(topic.astype(np.int32)), pa.array((language * wide + topic).astype(np.int32))], [*kept, "topic", "cell"])
 
-    settled = profiles.mapInArrow(settle, "doc_id long, source string, lang string, n_words long, topic int, cell int")
+    rest = f"rest {profiles.schema['rest'].dataType.simpleString()}, " if carry else ""
+    settled = profiles.mapInArrow(settle, f"doc_id long, source string, lang string, n_words long, {rest}topic int, cell int")
     shape = (len(names) + 1, wide)
     pull = F.pow(F.sum("n"), F.lit(mix.flatten)) * F.coalesce(F.create_map(*[F.lit(x) for pair in mix.weights.get("source", {"": 1.0}).items() for x in pair])[F.col("source")], F.lit(1.0))
     table = settled.groupBy("source", "cell").agg(F.sum("n_words").cast("double").alias("n")).groupBy("source").agg(
@@ -185,5 +192,5 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
     chance = F.when(F.col("n_words") == 0, 1.0).otherwise(F.least(F.lit(1.0), F.col("factor") * cell))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(mix.seed)), F.lit(1 << 52)) / float(1 << 52)
     return settled.join(by_source, "source").withColumn("probability", chance).select(
-        "doc_id", "source", "lang", "topic", "n_words", "probability", (drawn < F.col("probability")).alias("sampled")
+        "doc_id", "source", "lang", "topic", "n_words", "probability", (drawn < F.col("probability")).alias("sampled"), *carried
     )

@@ -133,12 +133,15 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", conf: Ftrl = F
     return Model(np.frombuffer(row["features"], np.uint64), np.frombuffer(row["weights"], np.float64), row["bias"])
 
 
-def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every whole text.
 
-    One row per input row; null and empty texts get the score of the bias.
+    One row per input row; null and empty texts get the score of the bias.  With
+    ``carry``, the ``text`` and ``rest``, a struct of these columns, follow.
     """
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
+    rest = [F.struct(*[docs[c].alias(c) for c in carry]).alias("rest")] if carry else []
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"), *rest)
+    carried = ["text", "rest"] if carry else []
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +159,9 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
                 once = np.unique(rows[hit] * len(model.features) + at[hit])
                 total += np.bincount(once // len(model.features), model.weights[once % len(model.features)], part.num_rows)
             scores = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
-            yield pa.record_batch([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            yield pa.record_batch([part.column("doc_id"), pa.array(scores), *map(part.column, carried)], ["doc_id", "score", *carried])
 
-    return rows.mapInArrow(apply, "doc_id long, score double")
+    schema = "doc_id long, score double"
+    if carry:
+        schema += f", text string, rest {rows.schema['rest'].dataType.simpleString()}"
+    return rows.mapInArrow(apply, schema)
