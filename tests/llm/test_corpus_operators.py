@@ -137,6 +137,14 @@ def test_similar_texts_are_linked(docs, texts):
     assert linked.any()
 
 
+def test_links_of_very_long_texts_count_once(spark):
+    """Two near copies, so long that their group is cut into three blocks, in the same block."""
+    same = [r["id"] for r in spark.range(50).where(F.pmod(F.xxhash64("id"), F.lit(3)) == 0).limit(2).collect()]
+    text = " ".join(map(str, range(400_000)))
+    rows = spark.createDataFrame([(same[0], text), (same[1], f"{text} more")], "doc_id long, text string")
+    assert [r["n_links"] for r in similarity.join(rows).collect()] == [1, 1]
+
+
 def test_pruning_keeps_likely_pairs():
     limits = similarity.fewest_matches(0.8, 1e-4)
     assert list(limits) == sorted(limits) and 0 < limits[0] < 0.8 * similarity.STEP

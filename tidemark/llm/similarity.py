@@ -149,17 +149,17 @@ def join(docs: DataFrame, least: float = 0.8, size: int = 5, tolerance: float =
     grouped = apart.join(members, F.col("id") == F.col("member"))
     # A short text weighs no less than 200 shingles: the pairs of a group must fit a task too.
     weighed = in_blocks(grouped.withColumn("size", F.greatest("size", F.lit(200))), "group", "id", "size", 600_000)
-    weighed = weighed.select("group", "blocks", "block", "id", "copies")
+    weighed = weighed.select("group", "blocks", "block", "id", "copies", (F.col("blocks.a") == F.col("blocks.b")).alias("inner"))
     texts = docs.select(docs[doc_id].cast("long").alias("__id"), docs[text].alias("text"))
     full = weighed.join(texts, F.col("id") == F.col("__id")).drop("__id")
 
     def verify(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, copies, block = table["id"].to_numpy(), table["copies"].to_numpy(), table["block"].to_numpy()
+        ids, copies, block, inner = (table[c].to_numpy() for c in ("id", "copies", "block", "inner"))
         total, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for a, b in zip(starts[:-1], starts[1:]):
             near = _similar(table["text"].slice(a, b - a).combine_chunks(), size, least)
             np.fill_diagonal(near, False)
-            if len(np.unique(block[a:b])) > 1:  # two blocks: their inner pairs are counted elsewhere
+            if not inner[a]:  # for two blocks, even if one is empty: their inner pairs are counted elsewhere
                 near &= block[a:b, None] != block[a:b]
             total[a:b] = near @ copies[a:b]
             root[a:b] = a + local_roots(b - a, *np.nonzero(near))

@@ -126,15 +126,15 @@ def near_duplicates(
     roots = components(edges)
     members = roots.union(roots.select("root", "root").distinct()).toDF("member", "root")
     grouped = apart.join(members, F.col("id") == F.col("member")).withColumn("size", F.lit(1))
-    grouped = in_blocks(grouped, "root", "id", "size", 3000).select("root", "blocks", "block", "id", "copies", "vector")
+    grouped = in_blocks(grouped, "root", "id", "size", 3000).select("root", "blocks", "block", "id", "copies", "vector", (F.col("blocks.a") == F.col("blocks.b")).alias("inner"))
 
     def count(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, copies, block = table["id"].to_numpy(), table["copies"].to_numpy(), table["block"].to_numpy()
+        ids, copies, block, inner = (table[c].to_numpy() for c in ("id", "copies", "block", "inner"))
         vectors, total = unit(table["vector"].combine_chunks()), np.zeros(len(ids), np.int64)
         for a, b in zip(starts[:-1], starts[1:]):
             near = vectors[a:b] @ vectors[a:b].T >= least
             np.fill_diagonal(near, False)
-            if len(np.unique(block[a:b])) > 1:  # two blocks: their inner pairs are counted elsewhere
+            if not inner[a]:  # for two blocks, even if one is empty: their inner pairs are counted elsewhere
                 near &= block[a:b, None] != block[a:b]
             total[a:b] = near @ copies[a:b]
         yield pa.record_batch([pa.array(ids), pa.array(total)], ["id", "links"])
