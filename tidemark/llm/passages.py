@@ -1,10 +1,9 @@
-"""Removal of repeated passages over a compacted graph of word runs.
+"""Removal of repeated passages by winnowing.
 
-Every ``HALF``-word run of a text is an edge of a De Bruijn graph.  Of each path
-of such runs only the smallest edge is kept: a window of ``2 * HALF - 1`` words
-always holds one, and equal windows hold the same one.  So a window can only be
-repeated where its edge is, and joins on the edges lead to the few places whose
-windows must be compared in full.
+Of the ``half``-word runs within each window of ``size`` words, the one with the
+smallest hash stands for the window, and equal windows choose the same one.  So a
+window can only be repeated where its run is: counting these few runs leads to the
+few places whose windows must be counted in full.
 """
 
 from __future__ import annotations
