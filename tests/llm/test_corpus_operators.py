@@ -98,6 +98,21 @@ def test_damaged_license_text_is_found(spark):
     assert [(m["label"], m["first_word"]) for m in found] == [("bsd", 1)]
 
 
+def test_inserted_and_missing_words_do_not_hide_a_license(spark):
+    """Notices that are altered for the test."""
+    isc, gpl, bsd = (next(t.text for t in licenses.WORDINGS if t.label == label) for label in ("isc", "gpl", "bsd"))
+    cases = [
+        (isc.replace("and or", "and"), ["isc"]), (isc.replace("any purpose", "any good purpose"), ["isc"]),
+        (bsd.replace(" and binary", " REM and binary").replace("are permitted", "REM are permitted"), ["bsd"]),
+        (gpl.replace("gnu general", "gnu lesser general"), ["lgpl"]),
+        (" ".join(isc.split()[6:]), []), (isc.replace(" ", " x "), []),
+    ]
+    rows = spark.createDataFrame([(i, f"x y {text} z") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: [(m["label"], m["first_word"]) for m in r["matches"]] for r in licenses.scan(rows).collect()}
+    assert {i: [label for label, _ in m] for i, m in found.items()} == {i: labels for i, (_, labels) in enumerate(cases)}
+    assert found[0] == found[1] == [("isc", 2)]
+
+
 def test_repeated_windows_are_removed(docs, texts):
     split = [re.findall("[^\x20\x09-\x0d]+", t or "") for t in texts]
     counts = Counter(tuple(w[j : j + 35]) for w in split for j in range(len(w) - 34))

@@ -1,8 +1,9 @@
 """Licence scan: a positional index over the rarest words of licence templates.
 
 How rare a licence word is follows from the corpus itself.  Each file looks up
-only its rarest licence words; where their distances agree with a template's,
-the template is compared word by word, and its key phrase must stand there.
+only its rarest licence words; where one stands about as far from the template's
+key phrase as it should, the words on both sides of the phrase are aligned with the
+template's, so that a word too many or too few costs no more than itself.
 """
 
 from __future__ import annotations
@@ -61,11 +62,16 @@ def _hashed(text: str) -> np.ndarray:
     return Words(pa.array([text]), ALPHANUMERIC).hashes()
 
 
+# Words that begin comment lines; they may stand even within a key phrase.
+LEADERS = np.concatenate([_hashed("rem"), _hashed("dnl")])
+
+
 @dataclass(frozen=True)
 class _Entry:
     template: int
     words: np.ndarray
     key: np.ndarray
+    place: int  # of the key phrase
     anchors: np.ndarray  # places of the rarest words
 
 
@@ -80,33 +86,65 @@ class Index:
             wrong = int((1 - template.least) * len(words) + 1e-9)
             rarity = np.array([frequency.get(int(w), 0) for w in words])
             anchors = np.argsort(rarity, kind="stable")[: wrong + 1]
-            self.entries.append(_Entry(number, words, _hashed(template.key), anchors))
+            key = _hashed(template.key)
+            place = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(key)], key))
+            self.entries.append(_Entry(number, words, key, place, anchors))
         self.rare = np.unique(np.concatenate([e.words[e.anchors] for e in self.entries]))
 
     def find(self, hashes: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int, float]]:
-        """(row, template, first word, share of matching words) of every place that fits.
+        """(row, template, first matching word, share of matching words) of every place that fits.
 
         ``hashes`` are the words of several texts in turn, text ``i`` from ``rows[i]``.
         """
         at = np.flatnonzero(np.isin(hashes, self.rare))
         found, values = [], hashes[at]
         for entry in self.entries:
-            size = len(entry.words)
+            size, width, wrong = len(entry.words), len(entry.key), len(entry.anchors) - 1
             starts = np.unique(np.concatenate([at[values == entry.words[a]] - a for a in entry.anchors]))
-            row = np.searchsorted(rows, starts, side="right") - 1
-            fits = (row >= 0) & (starts + size <= rows[np.minimum(row + 1, len(rows) - 1)])
-            starts, row = starts[fits], row[fits]
-            if not len(starts):
+            # Words too many or missing between an anchor and the key phrase shift them against each other.
+            reach = wrong + width - 1 if wrong else 0
+            first = np.unique(starts[:, None] + entry.place + np.arange(-reach, reach + 1))
+            first = first[(first >= 0) & (first < len(hashes))]
+            first = first[hashes[first] == entry.key[0]]
+            row = np.searchsorted(rows, first, side="right") - 1
+            last, good = first, np.ones(len(first), dtype=bool)
+            for word in entry.key[1:]:
+                last = np.minimum(last + 1, len(hashes) - 1)
+                if wrong:
+                    last = np.minimum(last + np.isin(hashes[last], LEADERS), len(hashes) - 1)
+                good &= hashes[last] == word
+            good &= last < rows[row + 1]
+            first, last, row = first[good], last[good], row[good]
+            if not len(first):
                 continue
-            there = hashes[starts[:, None] + np.arange(size)]
-            share = (there == entry.words).mean(1)
-            width = len(entry.key)
-            windows = np.lib.stride_tricks.sliding_window_view(there, width, axis=1)
-            good = (share >= self.templates[entry.template].least) & (windows == entry.key).all(2).any(1)
-            found += zip(row[good].tolist(), [entry.template] * good.sum(), (starts - rows[row])[good].tolist(), share[good].tolist())
+            before, back = _aligned(entry.words[: entry.place][::-1], hashes, first, rows[row], -1, wrong)
+            after, _ = _aligned(entry.words[entry.place + width :], hashes, last, rows[row + 1] - 1, 1, wrong)
+            share = (before + width + after) / size
+            good = share >= self.templates[entry.template].least
+            found += zip(row[good].tolist(), [entry.template] * good.sum(), (first - back - rows[row])[good].tolist(), share[good].tolist())
         return found
 
 
+def _aligned(words: np.ndarray, hashes: np.ndarray, places: np.ndarray, ends: np.ndarray, step: int, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of ``words`` follow each place in their order, and how far the last of them is away.
+
+    ``step`` is the direction, ``ends`` the last place of each text that way.  At most
+    ``shift`` more words may be inserted than missing up to any point, or the reverse.
+    """
+    room, none = (ends - places) * step, np.full(len(places), -1)
+    best = {j: np.zeros(len(places), dtype=np.int64) for j in range(shift + 1)}  # by the number of words passed
+    for i, word in enumerate(words, 1):
+        now: dict[int, np.ndarray] = {}
+        for j in range(max(0, i - shift), i + shift + 1):
+            now[j] = np.maximum(best.get(j, none), now.get(j - 1, none))
+            if j:
+                same = (j <= room) & (hashes[np.clip(places + j * step, 0, len(hashes) - 1)] == word)
+                now[j] = np.maximum(now[j], best.get(j - 1, none) + same)
+        best = now
+    table = np.stack(list(best.values()))
+    return table.max(0), np.array(list(best))[table.argmax(0)]
+
+
 def word_frequencies(docs: DataFrame, templates: tuple[Template, ...], text: str = "text") -> dict[int, int]:
     """In how many documents each word of the templates occurs; at most one count a template word."""
     known = np.unique(np.concatenate([_hashed(t.text) for t in templates]))
