@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, licenses, mixing, neighbours, passages, quality, similarity, toxicity, urls, vectors
+from tidemark.llm import bpe, decontamination, licenses, mixing, neighbours, passages, quality, resampling, similarity, toxicity, urls, vectors
 from tidemark.llm.folds import held_out
 
 #: Scores from which a document counts as toxic, or as good.
@@ -92,3 +92,20 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """With what probability should each document be drawn, and is it?"""
     return mixing.sample(table(spark, tables, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold passages of test questions, and how many of their words are such?"""
+    found = decontamination.find(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+    lengths = F.zip_with("first_hit", "last_hit", lambda first, last: (last - first + 1).cast("long"))
+    hits = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
+    return found.select(
+        "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (hits > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The tenth of the documents that use words most as the test questions do."""
+    settings = resampling.Resampling(longest=1)
+    return resampling.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"), settings)

@@ -105,6 +105,21 @@ class Words:
         return roll(hashes, size)[at], at
 
 
+def marked_spans(words: Words, marked: np.ndarray) -> list[pa.Array]:
+    """First and last word of every unbroken run of marked words, as two lists per text, counted from its first word."""
+    row = words.row_of_word()
+    breaks = row[1:] != row[:-1]
+    begins, ends = marked.copy(), marked.copy()
+    begins[1:] &= ~marked[:-1] | breaks
+    ends[:-1] &= ~marked[1:] | breaks
+    lists = []
+    for edge in (begins, ends):
+        at = np.flatnonzero(edge)
+        offsets = np.searchsorted(row[at], np.arange(len(words.rows))).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array((at - words.rows[row[at]]).astype(np.int32))))
+    return lists
+
+
 def roll(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive values, built from runs of doubling length."""
     out, have, run, width = None, 0, hashes, 1
