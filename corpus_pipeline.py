@@ -22,6 +22,9 @@ from tidemark.operators.components import stored
 #: The column with each row's own key.
 ROW = "__row"
 
+#: Up to so many rejected rows, their keys (8 bytes each) are sent to all tasks.
+MOST_SENT = 2_000_000
+
 
 def _others(docs: DataFrame) -> tuple[str, ...]:
     return tuple(c for c in docs.columns if c != "text")
@@ -33,7 +36,13 @@ def _unpacked(docs: DataFrame) -> dict[str, Column]:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose keys are not among the rejected."""
+    """The rows whose keys are not among the rejected.
+
+    Few keys go to the texts; beyond ``MOST_SENT`` both are dealt out by key.
+    """
+    rejected = stored(rejected.select(ROW), "rejected")
+    if rejected.count() <= MOST_SENT:
+        rejected = F.broadcast(rejected)
     return docs.join(rejected.select(F.col(ROW).alias("__rejected")), docs[ROW] == F.col("__rejected"), "left_anti")
 
 
@@ -74,7 +83,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """
     named = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
     drawn = mixing.sample(named, carry=(ROW,))
-    return _without(docs, drawn.where(~F.col("sampled")).select(f"rest.{ROW}"))
+    return _without(docs, drawn.where(~F.col("sampled")).select(F.col(f"rest.{ROW}").alias(ROW)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
