@@ -13,6 +13,7 @@ from compare import assert_same
 from conftest import duck, tables
 from tidemark.plans import streams
 from tidemark.plans.reference_sql import reference_sql
+from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestPaths, read_ingested
 
 SCALE = "sf0.01"
@@ -45,20 +46,41 @@ def duck_full():
     return duck(SCALE)
 
 
-@pytest.mark.parametrize(
-    "job",
-    ["web_events_stream_ingest", "stream_user_daily_hits", "stream_host_hourly_hits", "stream_users_cumulated", "stream_user_metric_arrays"],
-)
-def test_stream_resumes_without_loss_or_duplicates(spark, scratch, feed_files, duck_full, job):
+COUNTING = ["stream_user_daily_hits", "stream_late_hit_corrections", "stream_host_hourly_hits", "stream_users_cumulated", "stream_user_metric_arrays"]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]], ids=["as received", "newest first"])
+@pytest.mark.parametrize("job", ["web_events_stream_ingest", *COUNTING])
+def test_stream_resumes_without_loss_or_duplicates(spark, scratch, feed_files, duck_full, job, order):
+    """One file is read before a restart, the others after it, one at a time."""
     source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
     run = getattr(streams, job)
-    _deliver(feed_files[:2], source)
+    _deliver([feed_files[order[0]]], source)
     run(spark, source, out, max_files_per_trigger=1)
-    _deliver(feed_files[2:], source)
+    _deliver([feed_files[i] for i in order[1:]], source)
     result = run(spark, source, out, max_files_per_trigger=1)
     assert_same(result, duck_full, reference_sql(job))
 
 
+def test_published_days_and_corrections_add_up(spark, scratch, feed_files, duck_full):
+    """What a day first showed plus its corrections is what it shows now, and a replayed batch changes nothing."""
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    _deliver(feed_files[1:], source)
+    streams.stream_late_hit_corrections(spark, source, out)
+    counts = jobs.user_days(out)
+    first = {(r["user_id"], r["date"]): r["on_time_hits"] + r["late_hits"] for r in counts.published(spark).collect()}
+    _deliver(feed_files[:1], source)
+    streams.stream_late_hit_corrections(spark, source, out)
+    for r in spark.read.parquet(f"{counts.root}/corrections").collect():
+        key = r["user_id"], r["start"].date()
+        first[key] = first.get(key, 0) + r["on_time_hits"] + r["late_hits"]
+    now = counts.published(spark).collect()
+    assert first == {(r["user_id"], r["date"]): r["on_time_hits"] + r["late_hits"] for r in now}
+    batch = spark.read.parquet(str(feed_files[0]))
+    counts.add(jobs._user_hits(batch), 1, batch.agg({"received_at": "max"}).first()[0])
+    assert sorted(counts.published(spark).collect()) == sorted(now)
+
+
 def test_quarantine_holds_rows_without_event_time(spark, scratch, feed_files, duck_full):
     source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
     _deliver(feed_files, source)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators import publish
+
 
 class KeyViolation(ValueError):
     """A table breaks its declared key: duplicates or NULL key parts."""
@@ -160,10 +162,11 @@ def write_snapshot(
 ) -> str:
     """Persist ``df`` as a partitioned Parquet table; a rerun replaces its partitions.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``df`` and leaves the others alone, so rerunning one day or one year
-    rewrites only that partition.  Partition folders appear when the job
-    commits, so readers never see a half-written period.  With ``whole``,
+    Exactly the partitions present in ``df`` are replaced, so rerunning one
+    day or one year rewrites only that partition.  They are written beside the
+    table and take their places once all are complete (see
+    :mod:`tidemark.operators.publish`): readers never see a half-written
+    period, and ``df`` may read the partitions that it replaces.  With ``whole``,
     ``df`` is the whole table, and partitions that it lacks go too.
 
     With ``rebalance`` the rows are first rebalanced on the partition
@@ -176,12 +179,9 @@ def write_snapshot(
     parts = _keys(partition_by)
     if rebalance:
         df = df.hint("rebalance", *parts)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    staged = publish.incoming(path, whole)
+    df.write.partitionBy(*parts).parquet(staged)
+    publish.publish(df.sparkSession, path, staged)
     return path
 
 
@@ -189,14 +189,18 @@ def write_period(df: DataFrame, path: str, column: str, value: object) -> str:
     """Replace the partition ``column=value`` of the table at ``path`` with ``df``, also when ``df`` is empty.
 
     For jobs that compute one named day, year or month: a rerun that finds
-    nothing leaves no rows of the earlier run behind.
+    nothing leaves no rows of the earlier run behind.  A stop leaves the old
+    partition or the new one.
     """
-    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    staged = publish.incoming(path)
+    df.drop(column).write.parquet(f"{staged}/{column}={value}")
+    publish.publish(df.sparkSession, path, staged)
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by ``write_snapshot`` back with its declared schema."""
+    publish.settle(spark, path)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
@@ -206,26 +210,16 @@ def mark_partition(spark: SparkSession, path: str, column: str, value: str) -> N
     A driver-side file-system call, no Spark job: loops record a finished
     period with it after the period's data committed.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    publish.mark(spark, f"{path}/{column}={value}")
 
 
 def written_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the committed partitions ``column=value`` under ``path``.
+    """Values of the complete partitions ``column=value`` under ``path``.
 
     Lists folder names through the Hadoop file system of ``path`` (HDFS,
-    object storage or local), without reading any data file.
+    object storage or local), without reading any data file.  A folder without the
+    mark of a finished write does not count.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    prefix = f"{column}="
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return sorted(out)
+    publish.settle(spark, path)
+    names = [n for n in publish.folders(spark, path) if n.startswith(f"{column}=")]
+    return [n.split("=", 1)[1] for n in names if publish.exists(spark, f"{path}/{n}/{publish.DONE}")]

@@ -86,6 +86,7 @@ JOBS: dict[str, Job] = {
     "hosts_cumulated_daily_loop": hosts.hosts_cumulated_daily_loop,
     "host_activity_bitmask": hosts.host_activity_bitmask,
     "host_metric_arrays_step": metrics.host_metric_arrays_step,
+    "stream_late_hit_corrections": streams.stream_late_hit_corrections,
     "stream_user_metric_arrays": streams.stream_user_metric_arrays,
     "user_sessions": visits.user_sessions,
     "user_journeys": visits.user_journeys,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.publish import DONE, exists, settle
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
@@ -36,11 +37,12 @@ def read_partition(
 
     Reading the partition folder itself (not the table with a filter) keeps
     the job's input disjoint from the table it writes, and touches no other
-    partition.  A partition that was never written reads as empty: Spark
-    writes no folder for an empty snapshot.
+    partition.  A partition that was never written, or not to its end, reads
+    as empty: Spark writes no folder for an empty snapshot.
     """
     folder = f"{path}/{column}={partition_value(value)}"
-    if not path_exists(spark, folder):
+    settle(spark, path)
+    if not exists(spark, f"{folder}/{DONE}"):
         return empty(spark, schema)
     data_schema = StructType([f for f in schema.fields if f.name != column])
     part_type = next(f.dataType for f in schema.fields if f.name == column)
@@ -50,13 +52,6 @@ def read_partition(
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

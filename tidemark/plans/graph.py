@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.operators import graph as g
+from tidemark.operators.publish import exists
 from tidemark.operators.ranking import link_scores
 from tidemark.operators.upkeep import assert_domains, assert_unique, read_snapshot, write_snapshot
-from tidemark.plans.common import feed, out_path, path_exists
+from tidemark.plans.common import feed, out_path
 
 VERTICES = StructType([StructField(c, StringType()) for c in ("identifier", "type", "properties")])
 EDGES = StructType(
@@ -96,7 +97,7 @@ def player_out_edges(spark: SparkSession, tables: str, out_dir: str | None = Non
     partition.
     """
     root = out_path(spark, out_dir, "graph")
-    if not all(path_exists(spark, f"{root}/{name}/_SUCCESS") for name in ("vertices", "edges")):
+    if not all(exists(spark, f"{root}/{name}/_SUCCESS") for name in ("vertices", "edges")):
         graph_load(spark, tables, root)
     v = read_snapshot(spark, f"{root}/vertices", VERTICES)
     e = read_snapshot(spark, f"{root}/edges", EDGES)

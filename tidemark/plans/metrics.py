@@ -16,8 +16,9 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, DoubleType, Stri
 
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import metrics
+from tidemark.operators.publish import exists
 from tidemark.operators.upkeep import assert_unique, mark_partition, read_snapshot, upsert, write_snapshot, written_partitions
-from tidemark.plans.common import days, feed, out_path, path_exists, read_partition
+from tidemark.plans.common import days, feed, out_path, read_partition
 from tidemark.plans.hosts import host_daily_metrics
 
 # The month of the metric-array load, its last day, and the day the daily step adds.
@@ -78,19 +79,14 @@ def user_metric_array_backfill(spark: SparkSession, tables: str, out_dir: str |
     return read_partition(spark, path, "month_start", MONTH, ARRAY_METRICS)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so it no longer reads the table it rewrites."""
-    return df.checkpoint(eager=True)
-
-
 def user_metric_array_step(
     spark: SparkSession, tables: str, out_dir: str | None = None, day: DateLike = STEP_DAY
 ) -> DataFrame:
     """Upsert one day's hits into the month's user arrays, at the day's slot.
 
     The month partition is read, the day's rows are built with one full
-    outer join, upserted by (user_id, month_start, metric_name), cut from
-    their source with a checkpoint and written back over the partition.
+    outer join, upserted by (user_id, month_start, metric_name) and written
+    beside the partition, which they then replace.
     Rerunning the day rewrites the same slot, so nothing changes.  When the
     table lacks the month, it is first built through the previous day.
     """
@@ -102,7 +98,7 @@ def user_metric_array_step(
     prev = read_partition(spark, path, "month_start", m0, ARRAY_METRICS)
     today = user_hits(spark, tables, d, d)
     rows = metrics.metric_array_step(prev, today, "user_id", SITE_HITS, "hits", d)
-    merged = _cut(upsert(prev, rows, ARRAY_KEY, ["metric_array"]))
+    merged = upsert(prev, rows, ARRAY_KEY, ["metric_array"])
     write_snapshot(merged, path, "month_start", rebalance=False)
     result = read_partition(spark, path, "month_start", m0, ARRAY_METRICS)
     assert_unique(result, ARRAY_KEY, "array_metrics")
@@ -173,9 +169,9 @@ def host_metric_arrays_step(
     """Upsert one day's host hits and distinct visitors into the month's arrays, at the day's slot.
 
     Reads the month partition and the day's hits only; hosts idle that day
-    get 0 at the slot, new hosts are zero-padded.  The merged month is cut
-    from its source with a checkpoint and written back over the partition;
-    rerunning the day rewrites the same slot.  When the table lacks the
+    get 0 at the slot, new hosts are zero-padded.  The merged month is written
+    beside the partition, which it then replaces; rerunning the day rewrites the
+    same slot.  When the table lacks the
     month, it is first built through the previous day.
     """
     d = as_date(day)
@@ -185,7 +181,7 @@ def host_metric_arrays_step(
         write_snapshot(_host_arrays(spark, tables, d - dt.timedelta(days=1)), path, "month_start")
     prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
     today = host_daily_metrics(spark, tables, d, d)
-    merged = _cut(_host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d)))
+    merged = _host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
     write_snapshot(merged, path, "month_start", rebalance=False)
     result = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")
@@ -223,9 +219,9 @@ def host_metric_arrays_daily_loop(
         prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
         today = host_daily_metrics(spark, tables, d, d)
         # The slot-writing full outer join is the upsert: existing hosts are updated, new ones inserted.
-        merged = _cut(_host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d)))
+        merged = _host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
         write_snapshot(merged, path, "month_start", rebalance=False)
         mark_partition(spark, log, "day", d.isoformat())
-    result = read_snapshot(spark, path, HOST_ARRAYS) if path_exists(spark, path) else spark.createDataFrame([], HOST_ARRAYS)
+    result = read_snapshot(spark, path, HOST_ARRAYS) if exists(spark, path) else spark.createDataFrame([], HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")
     return result.where((F.col("month_start") >= F.lit(s.replace(day=1))) & (F.col("month_start") <= F.lit(e)))

@@ -1,15 +1,16 @@
 """Streaming jobs run over the files of a feed folder until they are consumed.
 
 Each job streams the hit feed from ``tables`` (new files become new rows),
-writes its sinks and checkpoints below ``out_dir`` and returns the sink
-table as written so far.  Rerunning with the same ``out_dir`` resumes from
-the checkpoints and only reads files that arrived since.
+writes its tables and checkpoints below ``out_dir`` and returns the result
+as written so far.  Rerunning with the same ``out_dir`` resumes from
+the checkpoints and only reads files that arrived since.  Files may arrive in any
+order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import functions as F
 
 from tidemark.operators.upkeep import read_snapshot, written_partitions
 from tidemark.plans.common import empty, out_path
@@ -17,19 +18,6 @@ from tidemark.plans.metrics import ARRAY_METRICS
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestPaths, ingest_web_events, read_ingested
 
-USER_DAILY_HITS = StructType(
-    [StructField("user_id", DecimalType(38, 0)), StructField("date", DateType()), StructField("hits", LongType())]
-)
-HOST_HOURLY_HITS = StructType(
-    [
-        StructField("host_name", StringType()),
-        StructField("window_start", TimestampNTZType()),
-        StructField("window_end", TimestampNTZType()),
-        StructField("hits", LongType()),
-    ]
-)
-
-
 def web_events_stream_ingest(
     spark: SparkSession, tables: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -42,19 +30,35 @@ def web_events_stream_ingest(
 def stream_user_daily_hits(
     spark: SparkSession, tables: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming daily hits per user with two days of grace; returns the emitted rows."""
+    """Streaming daily hits per user with two days of grace; returns those of the closed days."""
     root = out_path(spark, out_dir, "stream_user_daily_hits")
-    jobs.stream_user_daily_hits(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
-    return spark.read.schema(USER_DAILY_HITS).parquet(f"{root}/daily_hits")
+    counts = jobs.stream_user_daily_hits(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
+    return counts.published(spark).where("on_time_hits > 0").select("user_id", "date", F.col("on_time_hits").alias("hits"))
+
+
+def stream_late_hit_corrections(
+    spark: SparkSession, tables: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every user's daily hits, on time and late, with closed days corrected as late hits arrive.
+
+    Below ``out_dir``, ``user_days/published`` holds the days that have closed, as they
+    stand now, and ``user_days/corrections`` what was added to them after that.  The
+    returned rows include days that are still open.
+    """
+    root = out_path(spark, out_dir, "stream_late_hit_corrections")
+    counts = jobs.stream_user_daily_hits(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
+    both = F.col("on_time_hits") + F.col("late_hits")
+    return counts.so_far(spark).select("user_id", "date", "on_time_hits", "late_hits", both.alias("hits"))
 
 
 def stream_host_hourly_hits(
     spark: SparkSession, tables: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming hourly hits per host with one hour of grace; returns the emitted windows."""
+    """Streaming hourly hits per host with one hour of grace; returns the closed hours."""
     root = out_path(spark, out_dir, "stream_host_hourly_hits")
-    jobs.stream_host_hourly_hits(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
-    return spark.read.schema(HOST_HOURLY_HITS).parquet(f"{root}/hourly_hits")
+    counts = jobs.stream_host_hourly_hits(spark, tables, root, max_files_per_trigger=max_files_per_trigger)
+    hours = counts.published(spark).where("on_time_hits > 0")
+    return hours.select("host_name", F.col("start").alias("window_start"), (F.col("start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), F.col("on_time_hits").alias("hits"))
 
 
 def stream_users_cumulated(

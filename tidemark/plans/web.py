@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of, next_midnight
-from tidemark.operators.upkeep import read_snapshot
+from tidemark.operators.upkeep import read_snapshot, write_snapshot
 from tidemark.plans.common import feed, out_path
 from tidemark.sources.tables import SCHEMAS
 
@@ -20,8 +20,7 @@ def web_events_dedup(spark: SparkSession, tables: str, out_dir: str | None = Non
     """
     path = out_path(spark, out_dir, "web_events_clean")
     clean = feed(spark, tables, "web_events").distinct().withColumn("event_date", day_of("event_time"))
-    clean = clean.hint("rebalance", "event_date")  # files of a day come from few tasks
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(path)
+    write_snapshot(clean, path, "event_date", whole=True)
     return read_snapshot(spark, path, SCHEMAS["web_events"])
 
 

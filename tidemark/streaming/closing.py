@@ -1,74 +1,131 @@
-"""Counts that close by arrival time, emitted once per group.
-
-A hit is *on time* for its group (a user's day, a host's hour) when it was
-received before the group's deadline.  Because the feed arrives in
-``received_at`` order, once the stream's arrivals have passed a deadline no
-on-time hit for that group can follow, so the group can be emitted and its
-state dropped.  An event-time watermark cannot express this: the last days
-of a feed would never close, since no later events follow them, although
-their late hits keep arriving.
-
-The closing is stated with Spark's own windowed aggregation.  A group that
-starts at ``s`` (aligned to ``slide``) with deadline ``s + length`` receives
-its on-time hits exactly in the arrival interval ``[s, s + length)``: that
-is the one sliding arrival window of that length starting at ``s``.  Each hit
-is assigned its sliding arrival windows, only the window starting at its
-group's start is kept (none is, for a late hit), and a streaming aggregate
-keyed by the group and that window, with the watermark on arrival, emits
-each group once when the window ends.  Everything runs in the JVM; state is
-one count per open group.
+"""Counts per period that are published once the period closes, and corrected when hits come after that.
+
+A hit is *on time* for its period (a user's day, a host's hour) when it was
+received before the period's deadline, else *late*; when its file is read plays no
+part.  A period *closes* when the feed has got past its deadline.  Files may come in
+any order, so hits of both kinds can still turn up for a closed period: its published
+counts are then replaced by the right ones.
+
+Everything is kept in tables rather than in the state store.  Each micro-batch adds
+one count per key and period to ``counts``, partitioned by day and batch, so a replayed
+batch replaces its own counts; what is published for a day is the sum of them.  A batch
+reads only the days that it touches or closes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
-ARRIVAL = "_arrival"
-CLOSE = "_close"
-
+from tidemark.operators import publish
+from tidemark.operators.upkeep import mark_partition, read_snapshot, write_period, write_snapshot, written_partitions
 
-def check_utc(df: DataFrame) -> None:
-    """Arrival windows align to UTC midnights and hours; the session must be in UTC."""
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"streaming day closing needs spark.sql.session.timeZone=UTC, not {tz}")
 
+@dataclass(frozen=True)
+class PeriodCounts:
+    """The counts kept below ``root``.
 
-def on_time(
-    df: DataFrame,
-    group_start: Column,
-    received: str,
-    length: str,
-    slide: str,
-    allowed_disorder: str,
-) -> DataFrame:
-    """Keep the hits received within ``length`` of their group's start, tagged with the closing window.
+    ``keys`` name what is counted; periods are ``length`` long, and a hit is on time
+    within ``grace`` of their start.  Hits may be read up to ``disorder`` later than
+    others received at the same time before that leads to a correction.
 
-    ``group_start`` is the group's start as a zone-less timestamp, aligned to
-    ``slide`` (a UTC day or hour).  ``allowed_disorder`` is how far out of
-    ``received`` order rows may arrive; it only delays emission.
+    Tables: ``counts`` (by day and batch), ``published`` (by day: closed periods with
+    ``on_time_hits`` and ``late_hits``), ``corrections`` (by batch: what was added to
+    periods after they had closed) and ``clock`` (how far each batch had got).
     """
-    check_utc(df)
-    arrival = F.col(received).cast("timestamp")
-    tagged = (
-        df.withColumn(ARRIVAL, arrival)
-        .withColumn("_group_start", group_start.cast("timestamp"))
-        .withWatermark(ARRIVAL, allowed_disorder)
-    )
-    windows = tagged.select("*", F.window(ARRIVAL, length, slide).alias(CLOSE))
-    return windows.where(F.col(f"{CLOSE}.start") == F.col("_group_start")).drop("_group_start")
-
-
-def late(df: DataFrame, group_start: Column, received: str, length_expr: str) -> DataFrame:
-    """The hits received at or after their group's deadline (``length_expr`` is an interval literal)."""
-    deadline = group_start.cast("timestamp_ntz") + F.expr(f"INTERVAL {length_expr}")
-    return df.where(F.col(received) >= deadline)
-
-
-def closed_counts(tagged: DataFrame, keys: Sequence[str], count_name: str = "hits") -> DataFrame:
-    """On-time rows per group, emitted once when the group's arrival window closes."""
-    counts = tagged.groupBy(*keys, CLOSE).agg(F.count(F.lit(1)).alias(count_name))
-    return counts.select(*keys, count_name)
+
+    root: str
+    keys: Sequence[StructField]
+    length: dt.timedelta
+    grace: dt.timedelta
+    disorder: dt.timedelta
+
+    @property
+    def names(self) -> list[str]:
+        return [k.name for k in self.keys]
+
+    @property
+    def schema(self) -> StructType:
+        counts = [StructField("on_time_hits", LongType()), StructField("late_hits", LongType())]
+        return StructType([*self.keys, StructField("start", TimestampNTZType()), *counts, StructField("date", DateType())])
+
+    def on_time(self):
+        """Whether a hit with ``start`` and ``received_at`` is on time."""
+        return F.col("received_at") < F.col("start") + F.lit(self.grace)
+
+    def add(self, hits: DataFrame, batch: int, latest: dt.datetime | None) -> list[dt.date]:
+        """Count the hits of one batch, and publish what closes or changes; returns the days published anew.
+
+        ``hits`` has the keys, the ``start`` of its period, and ``received_at``.
+        ``latest`` is when the newest row of the batch was received.
+        """
+        spark, table = hits.sparkSession, f"{self.root}/counts"
+        counts = hits.groupBy(*self.names, "start").agg(
+            F.count_if(self.on_time()).alias("on_time_hits"), F.count_if(~self.on_time()).alias("late_hits")
+        )
+        counts = counts.withColumn("date", F.to_date("start")).withColumn("batch", F.lit(batch)).hint("rebalance", "date")
+        staged = publish.incoming(table)
+        counts.write.partitionBy("date", "batch").parquet(staged)
+        touched = {dt.date.fromisoformat(p.split("/")[0].removeprefix("date=")) for p in publish.publish(spark, table, staged)}
+        before, now = self._clock(spark, batch, latest)
+        if now is None:
+            return []
+        known = {dt.date.fromisoformat(name.removeprefix("date=")) for name in publish.folders(spark, table) if "=" in name}
+        days = sorted(d for d in known if self._closes(d, before, now) or (d in touched and dt.datetime.combine(d, dt.time()) <= now))
+        if not days:
+            return []
+        if before is not None and min(touched, default=dt.date.max) <= before.date():
+            self._log_corrections(spark, sorted(touched), batch, before)
+        closed = self._read(spark, days).where((F.col("batch") <= batch) & (F.col("start") <= F.lit(now)))
+        write_snapshot(self._totals(closed), f"{self.root}/published", "date")
+        return days
+
+    def _clock(self, spark: SparkSession, batch: int, latest: dt.datetime | None) -> tuple[dt.datetime | None, dt.datetime | None]:
+        """Up to which start periods were closed before this batch, and are with it."""
+        log, epoch = f"{self.root}/clock", dt.datetime(1970, 1, 1)
+        if latest is not None:
+            mark_partition(spark, log, "batch", f"{batch}-{(latest - epoch) // dt.timedelta(microseconds=1)}")
+        seen = [tuple(map(int, v.split("-", 1))) for v in written_partitions(spark, log, "batch")]
+
+        def closed(received: list[int]) -> dt.datetime | None:
+            return epoch + dt.timedelta(microseconds=max(received)) - self.grace - self.disorder if received else None
+
+        return closed([r for b, r in seen if b < batch]), closed([r for b, r in seen if b <= batch])
+
+    def _closes(self, day: dt.date, before: dt.datetime | None, now: dt.datetime) -> bool:
+        """Whether a period of the day has closed since ``before``."""
+        first = dt.datetime.combine(day, dt.time())
+        starts = (first + i * self.length for i in range(dt.timedelta(days=1) // self.length))
+        return any(s <= now and (before is None or s > before) for s in starts)
+
+    def _totals(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.names, "start", "date").agg(*[F.sum(c).alias(c) for c in ("on_time_hits", "late_hits")])
+
+    def _read(self, spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
+        table = f"{self.root}/counts"
+        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
+        return spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/date={d}" for d in days])
+
+    def _log_corrections(self, spark: SparkSession, days: Sequence[dt.date], batch: int, before: dt.datetime) -> None:
+        added = self._read(spark, days).where((F.col("batch") == batch) & (F.col("start") <= F.lit(before)))
+        write_period(added, f"{self.root}/corrections", "batch", batch)
+
+    def published(self, spark: SparkSession, days: Sequence[dt.date] | None = None) -> DataFrame:
+        """The published counts, of the given days or all."""
+        table = f"{self.root}/published"
+        if not written_partitions(spark, table, "date"):
+            return spark.createDataFrame([], self.schema)
+        rows = read_snapshot(spark, table, self.schema)
+        return rows if days is None else rows.where(F.col("date").isin(*days))
+
+    def so_far(self, spark: SparkSession) -> DataFrame:
+        """The counts of all periods, those that are still open too."""
+        days = [dt.date.fromisoformat(n.removeprefix("date=")) for n in publish.folders(spark, f"{self.root}/counts") if "=" in n]
+        if not days:
+            return spark.createDataFrame([], self.schema)
+        return self._totals(self._read(spark, days))

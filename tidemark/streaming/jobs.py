@@ -1,156 +1,122 @@
-"""Streaming aggregates of the hit feed that emit each group once, when it closes."""
+"""Streaming counts of the hit feed that are published when a day or hour closes, and tables built on them.
+
+Files may come in any order, and a stream may stop and restart anywhere: each hit counts
+exactly once, as on time or as late (see :mod:`tidemark.streaming.closing`).
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField
 
 from tidemark.functions.dates import day_of
 from tidemark.operators import activity, metrics
-from tidemark.operators.upkeep import read_snapshot, write_snapshot, written_partitions
+from tidemark.operators.upkeep import read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import empty, read_partition
 from tidemark.plans.metrics import ARRAY_METRICS, SITE_HITS
 from tidemark.plans.users import USERS_CUMULATED
 from tidemark.sources.streams import read_table_stream
-from tidemark.streaming.closing import closed_counts, late, on_time
+from tidemark.streaming.closing import PeriodCounts
+
+DAY, HOUR = dt.timedelta(days=1), dt.timedelta(hours=1)
+
+
+def user_days(root: str, disorder: dt.timedelta = HOUR) -> PeriodCounts:
+    """Hits per user and day; on time when received before 00:00 of the third day after the day."""
+    return PeriodCounts(f"{root}/user_days", [StructField("user_id", DecimalType(38, 0))], DAY, 3 * DAY, disorder)
+
 
-# Grace for late hits: a day's hits count when received before 00:00 of the third day after it.
-DAY_GRACE_DAYS = 2
-# Hourly host windows count hits received before the window's end plus one hour.
-HOUR_WINDOW = "2 hours"
+def host_hours(root: str, disorder: dt.timedelta = HOUR / 6) -> PeriodCounts:
+    """Hits per host and hour; on time when received within an hour of the hour's end."""
+    return PeriodCounts(f"{root}/host_hours", [StructField("host_name", StringType())], HOUR, 2 * HOUR, disorder)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"):
-    return (
-        df.writeStream.format(fmt)
-        .option("path", path)
+def _consume(raw: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int, dt.datetime | None], None]) -> None:
+    """Give every micro-batch of the files present to ``handle``, with the time its newest row was received."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id, batch.agg(F.max("received_at")).first()[0])
+
+    (
+        raw.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
 
 
-DAY_WINDOW = f"{DAY_GRACE_DAYS + 1} days"
-
-
-def _user_day_hits(raw: DataFrame, allowed_disorder: str) -> tuple[DataFrame, DataFrame]:
-    """On-time hits tagged with their closing window, and the late ones."""
-    hits = raw.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).withColumn(
-        "date", day_of("event_time")
-    )
-    start = F.col("date").cast("timestamp_ntz")
-    return (
-        on_time(hits, start, "received_at", DAY_WINDOW, "1 day", allowed_disorder),
-        late(hits, start, "received_at", DAY_WINDOW),
-    )
+def _user_hits(batch: DataFrame) -> DataFrame:
+    known = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    return batch.where(known).withColumn("start", day_of("event_time").cast("timestamp_ntz"))
 
 
 def stream_user_daily_hits(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    allowed_disorder: str = "1 hour",
-) -> None:
-    """Daily hits per user, each (user, day) emitted once after its grace period.
+    spark: SparkSession, source: str, root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> PeriodCounts:
+    """Daily hits per user, published as each day closes; late hits also go to ``root/late``, by batch."""
+    counts = user_days(root)
 
-    Writes ``root/daily_hits`` and the dropped late hits to ``root/late``;
-    checkpoints under ``root/_checkpoints``.
-    """
-    raw = read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger)
-    punctual, dropped = _user_day_hits(raw, allowed_disorder)
-    counts = closed_counts(punctual, ["user_id", "date"])
-    queries = [
-        _start(counts, f"{root}/daily_hits", f"{root}/_checkpoints/daily_hits"),
-        _start(dropped.drop("date"), f"{root}/late", f"{root}/_checkpoints/late"),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    def handle(batch: DataFrame, batch_id: int, latest: dt.datetime | None) -> None:
+        hits = _user_hits(batch)
+        write_period(hits.where(~counts.on_time()).drop("start"), f"{root}/late", "batch", batch_id)
+        counts.add(hits, batch_id, latest)
+
+    _consume(read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger), f"{root}/_checkpoints/daily_hits", handle)
+    return counts
 
 
 def stream_host_hourly_hits(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    allowed_disorder: str = "10 minutes",
-) -> None:
-    """Hourly hits per host, each window emitted once after its hour of lateness.
+    spark: SparkSession, source: str, root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> PeriodCounts:
+    """Hourly hits per host, published as each hour closes."""
+    counts = host_hours(root)
+
+    def handle(batch: DataFrame, batch_id: int, latest: dt.datetime | None) -> None:
+        hits = batch.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())
+        hits = hits.select(F.col("host").alias("host_name"), F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("start"), "received_at")
+        counts.add(hits, batch_id, latest)
+
+    _consume(read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger), f"{root}/_checkpoints/hourly_hits", handle)
+    return counts
 
-    Writes ``root/hourly_hits``; a hit counts when received before its
-    window's end plus one hour.
-    """
-    raw = read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger)
-    hits = raw.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())
-    start = F.date_trunc("hour", F.col("event_time"))
-    windowed = hits.select(
-        F.col("host").alias("host_name"),
-        start.alias("window_start"),
-        (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "received_at",
-    )
-    punctual = on_time(windowed, F.col("window_start"), "received_at", HOUR_WINDOW, "1 hour", allowed_disorder)
-    counts = closed_counts(punctual, ["host_name", "window_start", "window_end"])
-    _start(counts, f"{root}/hourly_hits", f"{root}/_checkpoints/hourly_hits").awaitTermination()
 
+def _on_time_days(spark: SparkSession, counts: PeriodCounts, days: list[dt.date] | None = None) -> DataFrame:
+    return counts.published(spark, days).where("on_time_hits > 0").select("user_id", "date", F.col("on_time_hits").alias("hits"))
 
-def _advance_days(spark: SparkSession, table: str, closed: DataFrame) -> None:
-    """Write the snapshots of the days closed in one micro-batch, in one job.
 
-    The span runs from the day after the last snapshot written before the
-    batch's first closed day (days closed without any activity are carried
-    forward too) to the batch's last closed day, and is seeded with the
-    snapshot of the day before the span.  Replaying the batch writes the
-    same partitions again.
+def _advance_days(spark: SparkSession, table: str, counts: PeriodCounts, changed: list[dt.date]) -> None:
+    """Write the snapshots from the first changed day to the last day with activity, in one job.
+
+    The span is seeded with the snapshot of the day before it; days closed without
+    any activity are carried forward too.  Days that close in order add only their
+    own snapshots; a correction also renews the later ones.
     """
-    span = closed.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    active = _on_time_days(spark, counts)
+    last = active.agg(F.max("date")).first()[0]
+    earlier = [d for v in written_partitions(spark, table, "date") if (d := dt.date.fromisoformat(v)) < min(changed)]
+    first = earlier[-1] + DAY if earlier else min(changed)
+    if last is None or last < first:
         return
-    written = [dt.date.fromisoformat(v) for v in written_partitions(spark, table, "date")]
-    earlier = [d for d in written if d < span["lo"]]
-    first = earlier[-1] + dt.timedelta(days=1) if earlier else span["lo"]
-    prev = read_partition(spark, table, "date", first - dt.timedelta(days=1), USERS_CUMULATED)
-    snaps = activity.datelist_extend(prev, closed.select("user_id", "date"), "user_id", first, span["hi"])
-    write_snapshot(snaps, table, "date")
+    prev = read_partition(spark, table, "date", first - DAY, USERS_CUMULATED)
+    write_snapshot(activity.datelist_extend(prev, active, "user_id", first, last), table, "date")
 
 
 def stream_users_cumulated(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    allowed_disorder: str = "1 hour",
+    spark: SparkSession, source: str, root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> None:
-    """Write each day's ``users_cumulated`` snapshot once the day closes.
+    """Write each day's ``users_cumulated`` snapshot to ``root/users_cumulated`` once the day closes."""
+    counts, table = user_days(root), f"{root}/users_cumulated"
 
-    The closed (user, day) activity of every micro-batch is merged into the
-    snapshot table at ``root/users_cumulated`` by the daily step.  The date
-    lists live in that table, not in the state store, whose state is only
-    the open days' counts.
-    """
-    raw = read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger)
-    punctual, _ = _user_day_hits(raw, allowed_disorder)
-    closed = closed_counts(punctual, ["user_id", "date"])
-    table = f"{root}/users_cumulated"
+    def handle(batch: DataFrame, batch_id: int, latest: dt.datetime | None) -> None:
+        changed = counts.add(_user_hits(batch), batch_id, latest)
+        if changed:
+            _advance_days(batch.sparkSession, table, counts, changed)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _advance_days(batch.sparkSession, table, batch.persist())
-        batch.unpersist()
-
-    (
-        closed.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/_checkpoints/users_cumulated")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _consume(read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger), f"{root}/_checkpoints/users_cumulated", handle)
 
 
 def read_users_cumulated(spark: SparkSession, root: str) -> DataFrame:
@@ -160,58 +126,34 @@ def read_users_cumulated(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _month_end(day: dt.date) -> dt.date:
-    return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
-
+def _write_slots(spark: SparkSession, table: str, counts: PeriodCounts, changed: list[dt.date]) -> None:
+    """Write the changed days' hits into their slots, one job per month touched.
 
-def _merge_batch_into_arrays(spark: SparkSession, table: str, closed: DataFrame) -> None:
-    """Write the days closed in one micro-batch into the month arrays, one job per month touched.
-
-    Days close in order, so every day up to the batch's last closed day is
-    final: each touched month is padded to that day (or its month end).
-    The merged month is cut from the partition it rewrites with a
-    checkpoint.
+    Each month is padded to its last day with activity, or to its end if a later
+    month has any; so the month before the changed ones may have to grow.
     """
-    span = closed.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return
-    month = span["lo"].replace(day=1)
-    while month <= span["hi"]:
-        last = min(span["hi"], _month_end(month))
+    last = _on_time_days(spark, counts).agg(F.max("date")).first()[0]
+    months = {d.replace(day=1) for d in changed}
+    earlier = [v for v in written_partitions(spark, table, "month_start") if v < min(months).isoformat()]
+    for month in sorted(months | {dt.date.fromisoformat(v) for v in earlier[-1:]}):
+        end = (month + 31 * DAY).replace(day=1) - DAY
+        if last is None or last < month:
+            continue
         prev = read_partition(spark, table, "month_start", month, ARRAY_METRICS)
-        merged = metrics.merge_days_into_arrays(prev, closed, "user_id", SITE_HITS, "hits", month, last)
-        write_snapshot(merged.checkpoint(eager=True), table, "month_start", rebalance=False)
-        month = _month_end(month) + dt.timedelta(days=1)
+        daily = _on_time_days(spark, counts, [d for d in changed if month <= d <= end])
+        merged = metrics.merge_days_into_arrays(prev, daily, "user_id", SITE_HITS, "hits", month, min(last, end))
+        write_snapshot(merged, table, "month_start", rebalance=False)
 
 
 def stream_user_metric_arrays(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    allowed_disorder: str = "1 hour",
+    spark: SparkSession, source: str, root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> None:
-    """As each day closes, write its on-time hits into each user's month array.
+    """As each day closes, write its on-time hits into each user's month array in ``root/array_metrics``."""
+    counts, table = user_days(root), f"{root}/array_metrics"
 
-    The closed (user, day) counts of every micro-batch are merged into
-    ``root/array_metrics`` (by month) at their day's slot.  The arrays live
-    in that table; the state store only holds the open days' counts.
-    """
-    raw = read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger)
-    punctual, _ = _user_day_hits(raw, allowed_disorder)
-    closed = closed_counts(punctual, ["user_id", "date"])
-    table = f"{root}/array_metrics"
+    def handle(batch: DataFrame, batch_id: int, latest: dt.datetime | None) -> None:
+        changed = counts.add(_user_hits(batch), batch_id, latest)
+        if changed:
+            _write_slots(batch.sparkSession, table, counts, changed)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch_into_arrays(batch.sparkSession, table, batch.persist())
-        batch.unpersist()
-
-    (
-        closed.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/_checkpoints/array_metrics")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _consume(read_table_stream(spark, source, "web_events", file_glob, max_files_per_trigger), f"{root}/_checkpoints/array_metrics", handle)
