@@ -22,40 +22,75 @@ _WHOLE = "-whole"
 _own: set[str] = set()
 
 
-def _files(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the class of its paths."""
-    kind = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return kind(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), kind
+class _Files:
+    """The Hadoop file system that holds ``path``, asked for many folders at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._path, self._filter = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.hadoop.fs.GlobFilter
+        self._paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        self._files = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def mark(self, path: str) -> None:
+        """Create an empty file, and its folder if need be."""
+        self._files.createNewFile(self._path(path))
+
+    def delete(self, path: str) -> None:
+        self._files.delete(self._path(path), True)
+
+    def _below(self, parents, pattern: str):
+        return self._paths(self._files.listStatus(parents, self._filter(pattern)))
+
+    def _names(self, paths, depth: int) -> list[str]:
+        """The last ``depth`` parts of each path, sorted."""
+        return sorted("/".join(p.toString().split("/")[-depth:]) for p in paths)
+
+    def names(self, path: str, pattern: str) -> list[str]:
+        """What in the folder ``path`` has a name like ``pattern``; nothing if there is no such folder."""
+        return self._names(self._below(self._path(path), pattern), 1) if self.exists(path) else []
+
+    def partitions(self, path: str, done: bool = False) -> list[str]:
+        """Partition folders below ``path``, relative to it and all of one depth; with ``done`` those that bear the mark."""
+        if not self.exists(path):
+            return []
+        found, depth = self._below(self._path(path), "*=*"), 1
+        while len(inner := self._below(found, "*=*")):
+            found, depth = inner, depth + 1
+        if done:
+            return [name.rsplit("/", 1)[0] for name in self._names(self._below(found, DONE), depth + 1)]
+        return self._names(found, depth)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder; no harm if another process just did."""
+        folder = target.rsplit("/", 1)[0]
+        if folder not in self._made:
+            self._files.mkdirs(self._path(folder))
+            self._made.add(folder)
+        if not self._files.rename(self._path(source), self._path(target)) and self.exists(source):
+            raise OSError(f"could not move {source} to {target}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, kind = _files(spark, path)
-    return bool(files.exists(kind(path)))
+    return _Files(spark, path).exists(path)
 
 
-def mark(spark: SparkSession, path: str, name: str = DONE) -> None:
-    """Create the empty file ``name`` in the folder ``path``, and the folder if need be."""
-    files, kind = _files(spark, path)
-    files.mkdirs(kind(path))
-    files.createNewFile(kind(f"{path}/{name}"))
+def mark(spark: SparkSession, path: str) -> None:
+    """Mark the folder ``path`` as complete; it is created if need be."""
+    _Files(spark, path).mark(f"{path}/{DONE}")
 
 
-def folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``, sorted; none if it does not exist."""
-    files, kind = _files(spark, path)
-    if not files.exists(kind(path)):
-        return []
-    return sorted(s.getPath().getName() for s in files.listStatus(kind(path)) if s.isDirectory())
+def partitions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the partition folders directly in ``path``, sorted; none if it does not exist."""
+    return _Files(spark, path).names(path, "*=*")
 
 
-def _partitions(spark: SparkSession, path: str) -> list[str]:
-    """Partition folders below ``path``, at whatever depth, relative to it."""
-    found = []
-    for name in folders(spark, path):
-        if "=" in name:
-            inner = _partitions(spark, f"{path}/{name}")
-            found += [f"{name}/{i}" for i in inner] or [name]
-    return found
+def complete(spark: SparkSession, path: str) -> list[str]:
+    """The partition folders below ``path`` that bear the mark of a finished write."""
+    return _Files(spark, path).partitions(path, done=True)
 
 
 def incoming(path: str, whole: bool = False) -> str:
@@ -63,51 +98,44 @@ def incoming(path: str, whole: bool = False) -> str:
     return f"{path}/_incoming/{uuid.uuid4().hex}{_WHOLE if whole else ''}"
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    files, kind = _files(spark, source)
-    files.mkdirs(kind(target).getParent())
-    if not files.rename(kind(source), kind(target)) and files.exists(kind(source)):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def _replace(spark: SparkSession, path: str, part: str, replaced: str) -> None:
-    """Take the partition out of the table, if it is there."""
-    if exists(spark, f"{path}/{part}"):
-        _move(spark, f"{path}/{part}", f"{replaced}/{part}")
-        if f"{path}/{part}" in _own:
-            files, kind = _files(spark, path)
-            files.delete(kind(f"{replaced}/{part}"), True)
-
-
-def _finish(spark: SparkSession, path: str, run: str) -> None:
+def _finish(files: _Files, path: str, run: str) -> None:
     """Give every partition of the run its place, then put the run aside."""
     staged, replaced = f"{path}/_incoming/{run}", f"{path}/_replaced/{run}"
-    new = _partitions(spark, staged)
-    if run.endswith(_WHOLE) and not exists(spark, f"{staged}/{CLEARED}"):
-        for part in set(_partitions(spark, path)) - set(new):
-            _replace(spark, path, part, replaced)
-        mark(spark, staged, CLEARED)
+    new, old = files.partitions(staged), set(files.partitions(path))
+
+    def remove(part: str) -> None:
+        if part in old:
+            files.move(f"{path}/{part}", f"{replaced}/{part}")
+            if f"{path}/{part}" in _own:
+                files.delete(f"{replaced}/{part}")
+
+    if run.endswith(_WHOLE) and not files.exists(f"{staged}/{CLEARED}"):
+        for part in old - set(new):
+            remove(part)
+        files.mark(f"{staged}/{CLEARED}")
     for part in new:
-        _replace(spark, path, part, replaced)
-        _move(spark, f"{staged}/{part}", f"{path}/{part}")
-    mark(spark, path)
-    _move(spark, staged, f"{replaced}/_incoming")
+        remove(part)
+        files.move(f"{staged}/{part}", f"{path}/{part}")
+    files.mark(f"{path}/{DONE}")
+    files.move(staged, f"{replaced}/_incoming")
 
 
 def settle(spark: SparkSession, path: str) -> None:
     """Finish what a stopped run had ready."""
-    for run in folders(spark, f"{path}/_incoming"):
-        if exists(spark, f"{path}/_incoming/{run}/{READY}"):
-            _finish(spark, path, run)
+    files = _Files(spark, path)
+    for run in files.names(f"{path}/_incoming", "*"):
+        if files.exists(f"{path}/_incoming/{run}/{READY}"):
+            _finish(files, path, run)
 
 
 def publish(spark: SparkSession, path: str, staged: str) -> list[str]:
     """Let the complete partitions in ``staged`` (from :func:`incoming`) replace those of the table; returns their names."""
     settle(spark, path)
-    parts = _partitions(spark, staged)
+    files = _Files(spark, path)
+    parts = files.partitions(staged)
     for part in parts:
-        mark(spark, f"{staged}/{part}")
-    mark(spark, staged, READY)
-    _finish(spark, path, staged.rsplit("/", 1)[1])
+        files.mark(f"{staged}/{part}/{DONE}")
+    files.mark(f"{staged}/{READY}")
+    _finish(files, path, staged.rsplit("/", 1)[1])
     _own.update(f"{path}/{part}" for part in parts)
     return parts

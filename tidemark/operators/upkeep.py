@@ -221,5 +221,5 @@ def written_partitions(spark: SparkSession, path: str, column: str) -> list[str]
     mark of a finished write does not count.
     """
     publish.settle(spark, path)
-    names = [n for n in publish.folders(spark, path) if n.startswith(f"{column}=")]
-    return [n.split("=", 1)[1] for n in names if publish.exists(spark, f"{path}/{n}/{publish.DONE}")]
+    found = [name.split("/")[0] for name in publish.complete(spark, path)]
+    return sorted({name.split("=", 1)[1] for name in found if name.startswith(f"{column}=")})

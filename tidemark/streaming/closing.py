@@ -75,7 +75,7 @@ class PeriodCounts:
         before, now = self._clock(spark, batch, latest)
         if now is None:
             return []
-        known = {dt.date.fromisoformat(name.removeprefix("date=")) for name in publish.folders(spark, table) if "=" in name}
+        known = {dt.date.fromisoformat(name.removeprefix("date=")) for name in publish.partitions(spark, table)}
         days = sorted(d for d in known if self._closes(d, before, now) or (d in touched and dt.datetime.combine(d, dt.time()) <= now))
         if not days:
             return []
@@ -125,7 +125,7 @@ class PeriodCounts:
 
     def so_far(self, spark: SparkSession) -> DataFrame:
         """The counts of all periods, those that are still open too."""
-        days = [dt.date.fromisoformat(n.removeprefix("date=")) for n in publish.folders(spark, f"{self.root}/counts") if "=" in n]
+        days = [dt.date.fromisoformat(n.removeprefix("date=")) for n in publish.partitions(spark, f"{self.root}/counts")]
         if not days:
             return spark.createDataFrame([], self.schema)
         return self._totals(self._read(spark, days))
