@@ -198,6 +198,51 @@ def write_period(df: DataFrame, path: str, column: str, value: object) -> str:
     return path
 
 
+def _stage(df: DataFrame, path: str, schema: StructType, partition_by: str, whole: bool = False) -> tuple[str, DataFrame]:
+    """Write the rows beside the table, brought to its columns and types; returns where, and the rows written."""
+    staged = publish.incoming(path, whole)
+    conform(df, schema).hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(staged)
+    written = df.sparkSession.read.schema(schema).parquet(staged)
+    return staged, written.select(*schema.fieldNames())
+
+
+def load_checked(df: DataFrame, path: str, schema: StructType, keys: str | Sequence[str], partition_by: str) -> tuple[int, int]:
+    """Replace the whole table at ``path`` with ``df``, unless a key stands on more than one row.
+
+    The rows are brought to ``schema`` first.  A table whose key fails keeps its
+    previous version; the rejected one stays in ``_incoming``, unseen by readers.
+    Returns the number of rows and of repeated keys.
+    """
+    staged, written = _stage(df, path, schema, partition_by, whole=True)
+    counts = written.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias("_n"))
+    rows, repeated = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.count_if(F.col("_n") > 1)).first()
+    if not repeated:
+        publish.publish(df.sparkSession, path, staged)
+    return rows, repeated
+
+
+def renew_partitions(df: DataFrame, path: str, schema: StructType, keys: str | Sequence[str], partition_by: str) -> list[tuple]:
+    """Replace the partitions present in ``df``, and tell for each what that changed.
+
+    Returns (partition, rows now, rows with a new key, rows with a known key and other
+    values) of every partition that differs, in order.
+    """
+    ks = _keys(keys)
+    staged, new = _stage(df, path, schema, partition_by)
+    # Maps cannot be compared; their sorted entries can.
+    value = lambda f: F.array_sort(F.map_entries(f.name)) if f.dataType.typeName() == "map" else F.col(f.name)
+    values = F.struct(*[value(f).alias(f.name) for f in schema.fields if f.name not in ks])
+    old = read_snapshot(df.sparkSession, path, schema).select(*ks, values.alias("_old"))
+    both = new.select(*ks, values.alias("_new")).join(old, ks, "left")
+    changes = both.groupBy(partition_by).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_old").isNull()).alias("added"),
+        F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed"),
+    )
+    found = [tuple(r) for r in changes.where("added + changed > 0").orderBy(partition_by).collect()]
+    publish.publish(df.sparkSession, path, staged)
+    return found
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by ``write_snapshot`` back with its declared schema."""
     publish.settle(spark, path)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import actors, devices, games, graph, hosts, metrics, streams, users, visits, web
+from tidemark.plans import actors, devices, games, graph, hosts, metrics, streams, users, visits, warehouse, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -88,6 +88,8 @@ JOBS: dict[str, Job] = {
     "host_metric_arrays_step": metrics.host_metric_arrays_step,
     "stream_late_hit_corrections": streams.stream_late_hit_corrections,
     "stream_user_metric_arrays": streams.stream_user_metric_arrays,
+    "warehouse_load": warehouse.warehouse_load,
+    "late_hits_repair": warehouse.late_hits_repair,
     "user_sessions": visits.user_sessions,
     "user_journeys": visits.user_journeys,
     "user_growth_accounting": users.user_growth_accounting,

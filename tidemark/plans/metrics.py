@@ -136,7 +136,8 @@ def metric_array_daily_rollup(spark: SparkSession, tables: str, out_dir: str | N
     return per_day.select("metric_name", "date", "value")
 
 
-def _host_layout(df: DataFrame) -> DataFrame:
+def host_layout(df: DataFrame) -> DataFrame:
+    """Month arrays of hosts in the columns of ``host_array_metrics``."""
     return df.select(
         "host_name",
         "month_start",
@@ -152,7 +153,7 @@ def host_metric_arrays_backfill(spark: SparkSession, tables: str, out_dir: str |
     path = out_path(spark, out_dir, "host_array_metrics")
     daily = host_daily_metrics(spark, tables, MONTH, MONTH_END)
     arrays = metrics.month_arrays(daily, "host_name", HOST_ARRAY_VALUES, MONTH, MONTH_END)
-    write_snapshot(_host_layout(arrays), path, "month_start")
+    write_snapshot(host_layout(arrays), path, "month_start")
     result = read_partition(spark, path, "month_start", MONTH, HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")
     return result
@@ -160,7 +161,7 @@ def host_metric_arrays_backfill(spark: SparkSession, tables: str, out_dir: str |
 
 def _host_arrays(spark: SparkSession, tables: str, end: dt.date) -> DataFrame:
     daily = host_daily_metrics(spark, tables, MONTH, end)
-    return _host_layout(metrics.month_arrays(daily, "host_name", HOST_ARRAY_VALUES, MONTH, end))
+    return host_layout(metrics.month_arrays(daily, "host_name", HOST_ARRAY_VALUES, MONTH, end))
 
 
 def host_metric_arrays_step(
@@ -181,7 +182,7 @@ def host_metric_arrays_step(
         write_snapshot(_host_arrays(spark, tables, d - dt.timedelta(days=1)), path, "month_start")
     prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
     today = host_daily_metrics(spark, tables, d, d)
-    merged = _host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
+    merged = host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
     write_snapshot(merged, path, "month_start", rebalance=False)
     result = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
     assert_unique(result, HOST_KEY, "host_array_metrics")
@@ -219,7 +220,7 @@ def host_metric_arrays_daily_loop(
         prev = read_partition(spark, path, "month_start", m0, HOST_ARRAYS)
         today = host_daily_metrics(spark, tables, d, d)
         # The slot-writing full outer join is the upsert: existing hosts are updated, new ones inserted.
-        merged = _host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
+        merged = host_layout(metrics.wide_array_step(prev, today, "host_name", HOST_ARRAY_VALUES, d))
         write_snapshot(merged, path, "month_start", rebalance=False)
         mark_partition(spark, log, "day", d.isoformat())
     result = read_snapshot(spark, path, HOST_ARRAYS) if exists(spark, path) else spark.createDataFrame([], HOST_ARRAYS)
