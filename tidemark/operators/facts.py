@@ -84,6 +84,15 @@ def game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def game_lines(details: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
+    """``game_id``, ``player_id``, ``season`` and the given columns of each distinct line of a known game.
+
+    For reports that need few columns of the fact table: only these are read and shuffled.
+    """
+    lines = dedup_by_key(details.select("game_id", "player_id", *columns), ["game_id", "player_id"])
+    return lines.join(dedup_by_key(games.select("game_id", "season"), ["game_id"]), "game_id")
+
+
 def flag_rate(df: DataFrame, keys: str | Sequence[str], flag: str, prefix: str) -> DataFrame:
     """Rows, flagged rows and their share per group (``{prefix}_rows``, ``{prefix}_share``)."""
     ks = _keys(keys)

@@ -186,7 +186,8 @@ def sum_metric_arrays(
     """Element-wise sums per group: slot ``i`` sums slot ``i`` of every array that has it.
 
     A slot no array has is NULL.  ``slots=n`` sums exactly ``n`` slots;
-    ``None`` sums up to ``max_slots`` and trims to the longest input.  One
+    ``None`` sums as many as the longest input has, and raises an error if that is
+    more than ``max_slots``.  One
     partial and one final aggregate of ``n`` sums: a group spanning every
     row of the table is combined map-side, never collected.
     """
@@ -196,7 +197,8 @@ def sum_metric_arrays(
     agg = df.groupBy(*ks).agg(*sums, F.max(F.size(col)).alias("_len"))
     arr = F.array(*[F.col(f"_s{i}") for i in range(1, n + 1)])
     if slots is None:
-        arr = F.slice(arr, 1, F.least(F.col("_len"), F.lit(n)))
+        too_long = F.raise_error(F.concat(F.lit(f"arrays may have {n} slots, but one has "), F.col("_len").cast("string")))
+        arr = F.slice(arr, 1, F.when(F.col("_len") > n, too_long.cast("int")).otherwise(F.col("_len")))
     return agg.select(*ks, arr.alias(out))
 
 
@@ -266,3 +268,25 @@ def daily_metric_versions(hits: DataFrame, key: str, visitor: str, time: str, re
         key, "date", "valid_from", F.date_sub(F.lead("valid_from").over(versions), 1).alias("valid_to"),
         F.sum("hits").over(versions).alias("site_hits"), F.sum("visitors").over(versions).alias("unique_visitors"),
     )
+
+
+def visitor_summaries(hits: DataFrame, key: str, visitor: str, ts: str, accuracy: int = 12) -> DataFrame:
+    """Per entity and day the number of hits and a mergeable sketch of the distinct visitors.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged.
+    A sketch holds at most about ``2^accuracy`` bytes, whatever it counts; with 12 its
+    estimates are off by 1.6 % (one standard error), and hardly at all for small counts.
+    """
+    rows = hits.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    return rows.groupBy(key, day_of(ts).alias("date")).agg(
+        F.count(F.lit(1)).alias("site_hits"), F.hll_sketch_agg(F.col(visitor).cast("string"), F.lit(accuracy)).alias("visitors")
+    )
+
+
+def merge_summaries(summaries: DataFrame, key: str, periods: Sequence[str] = ("week", "month")) -> DataFrame:
+    """Hits and estimated distinct visitors per entity and period, from daily summaries alone."""
+    starts = [F.struct(F.lit(p).alias("period"), F.to_date(F.date_trunc(p, "date")).alias("period_start")) for p in periods]
+    rows = summaries.select(key, "site_hits", "visitors", F.inline(F.array(*starts)))
+    return rows.groupBy(key, "period", "period_start").agg(
+        F.sum("site_hits").alias("site_hits"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("unique_visitors_approx")
+    )

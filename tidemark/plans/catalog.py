@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "user_journeys": visits.user_journeys,
     "user_growth_accounting": users.user_growth_accounting,
     "host_daily_metrics_history": hosts.host_daily_metrics_history,
+    "host_period_visitors": hosts.host_period_visitors,
     "player_team_history": games.player_team_history,
     "box_score_reconciliation": games.box_score_reconciliation,
     "user_device_groups": devices.user_device_groups,

@@ -90,15 +90,17 @@ def player_clock_minutes(spark: SparkSession, tables: str) -> DataFrame:
 
 def player_not_with_team_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Per player, the share of fact rows not with the team, highest first."""
-    rate = facts.flag_rate(game_fact_rows(spark, tables), "dim_player_id", "dim_not_with_team", "nwt")
+    lines = facts.game_lines(_details(spark, tables), _games(spark, tables), "comment")
+    flagged = lines.select(F.col("player_id").alias("dim_player_id"), facts.status_flags("comment")["not_with_team"].alias("dim_not_with_team"))
+    rate = facts.flag_rate(flagged, "dim_player_id", "dim_not_with_team", "nwt")
     return rate.orderBy(F.col("nwt_share").desc(), F.col("dim_player_id"))
 
 
 def player_season_over_season(spark: SparkSession, tables: str) -> DataFrame:
     """Each player's points per game in a season next to the previous season's."""
-    per = game_fact_rows(spark, tables).groupBy("dim_player_id", "dim_season").agg(
-        F.count("m_pts").alias("games_played"),
-        F.coalesce(F.sum("m_pts"), F.lit(0)).cast("bigint").alias("points"),
+    lines = facts.game_lines(_details(spark, tables), _games(spark, tables), "pts")
+    per = lines.groupBy(F.col("player_id").alias("dim_player_id"), F.col("season").alias("dim_season")).agg(
+        F.count("pts").alias("games_played"), F.coalesce(F.sum("pts"), F.lit(0)).cast("bigint").alias("points")
     )
     ppg = F.when(F.col("games_played") > 0, F.col("points") / F.col("games_played")).cast("double")
     return dim.period_over_period(

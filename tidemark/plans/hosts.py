@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DateType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.dates import DateLike, as_date
+from tidemark.functions.dates import DateLike, as_date, in_days
 from tidemark.operators import activity, metrics
 from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
@@ -134,3 +134,26 @@ def host_daily_metrics_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every version of each host's daily hits and visitors, to reproduce past reports."""
     hits = feed(spark, tables, "web_events").where("host IS NOT NULL AND event_time IS NOT NULL").withColumnRenamed("host", "host_name")
     return metrics.daily_metric_versions(hits, "host_name", "user_id", "event_time", "received_at")
+
+
+HOST_VISITORS = StructType(
+    [StructField("host_name", StringType()), StructField("site_hits", LongType()), StructField("visitors", BinaryType()), StructField("date", DateType())]
+)
+
+
+def store_host_visitors(spark: SparkSession, tables: str, path: str, start: DateLike | None = None, end: DateLike | None = None) -> None:
+    """Write one visitor summary per host and day to ``path``; days that are there are replaced."""
+    hits = _host_hits(spark, tables).where(in_days("event_time", start, end))
+    write_snapshot(metrics.visitor_summaries(hits, "host_name", "user_id", "event_time"), path, "date")
+
+
+def host_period_visitors(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly and monthly distinct visitors per host, merged from stored daily summaries.
+
+    Summaries that are already in ``out_dir`` are used as they are; run
+    :func:`store_host_visitors` for days that got new hits.
+    """
+    path = out_path(spark, out_dir, "host_visitors")
+    if not written_partitions(spark, path, "date"):
+        store_host_visitors(spark, tables, path)
+    return metrics.merge_summaries(read_snapshot(spark, path, HOST_VISITORS), "host_name")
