@@ -24,12 +24,15 @@ class Template:
     """A licence's wording: its label, its text, and the phrase that must be in the matched place.
 
     ``least`` is the share of the words that must match; 1 asks for the text as it stands.
+    None of the words ``never`` may stand right before or after the phrase, where they
+    would make it another licence.
     """
 
     label: str
     text: str
     key: str
     least: float = 0.8
+    never: str = ""
 
 
 # Short notices that count wherever their words stand consecutively.
@@ -43,8 +46,8 @@ NOTICES = (
 WORDINGS = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "free of charge"),
     Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license"),
-    Template("gpl-3", "gnu general public license version 3", "general public license version 3"),
-    Template("gpl-2", "gnu general public license version 2", "general public license version 2"),
+    Template("gpl-3", "gnu general public license version 3", "general public license version 3", never="lesser affero library"),
+    Template("gpl-2", "gnu general public license version 2", "general public license version 2", never="lesser affero library"),
     Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "gnu general public"),
     Template("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation", "lesser general public"),
     Template("agpl", "under the terms of the gnu affero general public license as published by the free software foundation", "affero general public"),
@@ -52,8 +55,18 @@ WORDINGS = (
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
-    Template("cc-by-sa", "creative commons attribution sharealike", "sharealike"),
-    Template("cc-by", "creative commons attribution", "creative commons attribution"),
+    Template("lgpl", "gnu lesser general public license version", "lesser general public license version"),
+    Template("lgpl", "gnu library general public license version", "library general public license version"),
+    Template("agpl", "gnu affero general public license version", "affero general public license version"),
+    Template("cc-by", "creative commons attribution", "creative commons attribution", never="sharealike share noncommercial non noderivs noderivatives no"),
+    Template("cc-by-sa", "creative commons attribution sharealike", "attribution sharealike"),
+    Template("cc-by-nd", "creative commons attribution noderivs", "attribution noderivs"),
+    Template("cc-by-nd", "creative commons attribution noderivatives", "attribution noderivatives"),
+    Template("cc-by-nc", "creative commons attribution noncommercial", "attribution noncommercial", never="sharealike share noderivs noderivatives no"),
+    Template("cc-by-nc", "creative commons attribution non commercial", "attribution non commercial", never="sharealike share noderivs noderivatives no"),
+    Template("cc-by-nc-sa", "creative commons attribution noncommercial sharealike", "attribution noncommercial sharealike"),
+    Template("cc-by-nc-nd", "creative commons attribution noncommercial noderivs", "attribution noncommercial noderivs"),
+    Template("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives", "attribution noncommercial noderivatives"),
     Template("cc0", "cc0 1 0 universal", "cc0"),
 )
 
@@ -73,6 +86,7 @@ class _Entry:
     key: np.ndarray
     place: int  # of the key phrase
     anchors: np.ndarray  # places of the rarest words
+    never: np.ndarray
 
 
 class Index:
@@ -88,7 +102,7 @@ class Index:
             anchors = np.argsort(rarity, kind="stable")[: wrong + 1]
             key = _hashed(template.key)
             place = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(key)], key))
-            self.entries.append(_Entry(number, words, key, place, anchors))
+            self.entries.append(_Entry(number, words, key, place, anchors, _hashed(template.never)))
         self.rare = np.unique(np.concatenate([e.words[e.anchors] for e in self.entries]))
 
     def find(self, hashes: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int, float]]:
@@ -114,6 +128,9 @@ class Index:
                     last = np.minimum(last + np.isin(hashes[last], LEADERS), len(hashes) - 1)
                 good &= hashes[last] == word
             good &= last < rows[row + 1]
+            if len(entry.never):
+                good &= (first == rows[row]) | ~np.isin(hashes[first - 1], entry.never)
+                good &= (last + 1 >= rows[row + 1]) | ~np.isin(hashes[np.minimum(last + 1, len(hashes) - 1)], entry.never)
             first, last, row = first[good], last[good], row[good]
             if not len(first):
                 continue

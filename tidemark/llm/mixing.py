@@ -6,7 +6,8 @@ its weight as probability, so weights never pass one and nothing is repeated.
 
 Sources may be many: each is one row of a distributed table, with its tokens by
 language and topic, and finds its own factor there.  Languages and topics are
-few; their factors are held by the driver and sent to the tasks.
+few (there are under 8,000 languages); their factors are held by the driver and sent to
+the tasks.
 """
 
 from __future__ import annotations
@@ -34,23 +35,25 @@ class Mix:
     ``kept`` is the share of all words to draw.  The words of a source, language or
     topic count to the power ``flatten`` towards its target (1 keeps the shares, 0
     makes them equal), times its entry in ``weights``, if it has one; no target
-    exceeds what there is.
+    exceeds what there is.  ``languages`` bounds the names that get a target of their own,
+    the largest ones; it is above the number of languages that there are.
     """
 
     kept: float = 0.8
     flatten: float = 0.7
     weights: dict[str, dict[str, float]] = field(default_factory=dict)
     topics: int = 8
-    languages: int = 100
+    languages: int = 10_000
     rounds: int = 12
     seed: int = 1
 
 
 def profile(docs: DataFrame, doc_id: str, text: str, source: str, lang: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per row: id, source, language, number of words, a short direction of its longer words, and ``carry`` in ``rest``."""
+    """Per row: id, what its draw follows (the id, or else the text), source, language, number of words, a short direction of its longer words, and ``carry`` in ``rest``."""
     name = lambda c: F.coalesce(docs[c].cast("string"), F.lit(""))
     rest = [F.struct(*[docs[c].alias(c) for c in carry]).alias("rest")] if carry else []
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), name(source).alias("source"), name(lang).alias("lang"), docs[text].alias("text"), *rest)
+    key = docs[doc_id].cast("long")
+    rows = docs.select(key.alias("doc_id"), F.coalesce(key, F.xxhash64(docs[text])).alias("draw"), name(source).alias("source"), name(lang).alias("lang"), docs[text].alias("text"), *rest)
     carried = ["rest"] if carry else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +66,9 @@ def profile(docs: DataFrame, doc_id: str, text: str, source: str, lang: str, car
             sums = sums.reshape(-1, PROFILE)
             sums /= np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
             packed = pa.array([s.tobytes() for s in sums.astype(np.float32)], pa.binary())
-            yield pa.record_batch([*(part.column(c) for c in ("doc_id", "source", "lang")), pa.array(words.counts()), packed, *map(part.column, carried)], ["doc_id", "source", "lang", "n_words", "profile", *carried])
+            yield pa.record_batch([*(part.column(c) for c in ("doc_id", "draw", "source", "lang")), pa.array(words.counts()), packed, *map(part.column, carried)], ["doc_id", "draw", "source", "lang", "n_words", "profile", *carried])
 
-    schema = "doc_id long, source string, lang string, n_words long, profile binary"
+    schema = "doc_id long, draw long, source string, lang string, n_words long, profile binary"
     if carry:
         schema += f", rest {rows.schema['rest'].dataType.simpleString()}"
     return rows.mapInArrow(run, schema)
@@ -117,8 +120,8 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
     Returns one row per input row: ``doc_id``, ``source``, ``lang``, ``topic``,
     ``n_words``, ``probability`` and ``sampled``, then ``rest``, a struct of the columns
     ``carry``, if any.  A null source or language counts as the empty name.  Languages beyond the ``languages`` largest are raked as one.
-    Empty texts have no weight and are always drawn.  The draw depends on the id and
-    the seed alone, so it can be repeated.
+    Empty texts have no weight and are always drawn.  The draw depends on the id, or the
+    text where there is none, and the seed alone, so it can be repeated.
     """
     profiles = stored(profile(docs, doc_id, text, source, lang, carry), "profiles")
     carried = ["rest"] if carry else []
@@ -133,12 +136,13 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
             own = _profiles(batch.column("profile"))
             topic = (own @ centres.T).argmax(1) if len(centres) else np.zeros(len(own), np.int64)
             language = np.array([place.get(name, len(names)) for name in batch.column("lang").to_pylist()], dtype=np.int64)
-            kept = ["doc_id", "source", "lang", "n_words", *carried]
+            kept = ["doc_id", "draw", "source", "lang", "n_words", *carried]
             yield pa.record_batch([*map(batch.column, kept), pa.array(topic.astype(np.int32)), pa.array((language * wide + topic).astype(np.int32))], [*kept, "topic", "cell"])
 
     rest = f"rest {profiles.schema['rest'].dataType.simpleString()}, " if carry else ""
-    settled = profiles.mapInArrow(settle, f"doc_id long, source string, lang string, n_words long, {rest}topic int, cell int")
+    settled = profiles.mapInArrow(settle, f"doc_id long, draw long, source string, lang string, n_words long, {rest}topic int, cell int")
     shape = (len(names) + 1, wide)
+    at_once = max(1, min(1024, (1 << 22) // (shape[0] * wide)))  # sources whose cells a task spreads out together
     pull = F.pow(F.sum("n"), F.lit(mix.flatten)) * F.coalesce(F.create_map(*[F.lit(x) for pair in mix.weights.get("source", {"": 1.0}).items() for x in pair])[F.col("source")], F.lit(1.0))
     table = settled.groupBy("source", "cell").agg(F.sum("n_words").cast("double").alias("n")).groupBy("source").agg(
         F.sum("n").alias("words"), pull.alias("pull"), F.collect_list(F.struct("cell", "n")).alias("cells"),
@@ -162,7 +166,7 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
         """Words by language and topic: all of them, or those that the factors let expect."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = np.zeros(shape[0] * wide)
-            for part in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+            for part in (b.slice(i, at_once) for b in batches for i in range(0, b.num_rows, at_once)):
                 words, targets = dense(part)
                 chance = 1.0 if factors is None else np.minimum(1, _factors(words, targets, factors)[:, None] * factors)
                 out += (words * chance).sum(0)
@@ -184,13 +188,13 @@ def sample(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str
     final = factors.ravel()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+        for part in (b.slice(i, at_once) for b in batches for i in range(0, b.num_rows, at_once)):
             yield pa.record_batch([part.column("source"), pa.array(_factors(*dense(part), final))], ["source", "factor"])
 
     by_source = table.mapInArrow(finish, "source string, factor double")
-    cell = F.element_at(F.lit(final.tolist()), F.col("cell") + 1)
-    chance = F.when(F.col("n_words") == 0, 1.0).otherwise(F.least(F.lit(1.0), F.col("factor") * cell))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(mix.seed)), F.lit(1 << 52)) / float(1 << 52)
-    return settled.join(by_source, "source").withColumn("probability", chance).select(
+    by_cell = docs.sparkSession.createDataFrame(list(enumerate(final.tolist())), "cell int, share double")
+    chance = F.when(F.col("n_words") == 0, 1.0).otherwise(F.least(F.lit(1.0), F.col("factor") * F.col("share")))
+    drawn = F.pmod(F.xxhash64("draw", F.lit(mix.seed)), F.lit(1 << 52)) / float(1 << 52)
+    return settled.join(F.broadcast(by_cell), "cell").join(by_source, "source").withColumn("probability", chance).select(
         "doc_id", "source", "lang", "topic", "n_words", "probability", (drawn < F.col("probability")).alias("sampled"), *carried
     )
