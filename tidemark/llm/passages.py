@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import SPACED, Words, roll, slices
+from tidemark.operators.components import stored
 
 
 def _smallest(edges: np.ndarray, span: int) -> np.ndarray:
@@ -74,7 +75,7 @@ def _compacted(edges: DataFrame, half: int) -> DataFrame:
     ``onward``: wherever this edge stands, the same edge follows, and overlaps it.
     ``source``: of all places of this edge, this is the one that stands for it.
     """
-    edges = edges.distinct()  # equal rows have one ref
+    edges = stored(edges.distinct(), "edges")  # equal rows have one ref
     following = Window.partitionBy("ref").orderBy("place")
     linked = edges.select(
         "*", F.struct(F.lead("edge").over(following).alias("edge"), (F.lead("place").over(following) - F.col("place")).alias("gap")).alias("next")
