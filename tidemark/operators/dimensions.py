@@ -217,6 +217,23 @@ def cumulative_dimension(
     )
 
 
+def class_before(items: DataFrame, keys: str | Sequence[str], period: str, rating: str, start: int) -> DataFrame:
+    """For each entity and period with items, its class at the end of the period before.
+
+    ``class_before`` is what :func:`cumulative_dimension` has in that earlier row; NULL
+    where it has none, because the entity was new or the row would lie before ``start``.
+    Ratings are summed per entity and period first, so no entity's items meet as rows.
+    """
+    ks = _keys(keys)
+    r = F.col(rating).cast("double")
+    per = items.where(_not_null(ks)).groupBy(*ks, period).agg(F.sum(r).alias("_sum"), F.count(r).alias("_count"))
+    earlier = Window.partitionBy(*ks).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0))
+    count = F.sum("_count").over(earlier)
+    known = count.isNotNull() & (F.col(period) > F.lit(start))
+    return per.select(*ks, period, F.when(known, classify_mean(total, count)).alias("class_before"))
+
+
 def change_streaks(
     snapshot: DataFrame, keys: str | Sequence[str], period: str, tracked: Sequence[str]
 ) -> DataFrame:

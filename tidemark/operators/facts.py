@@ -183,3 +183,24 @@ def reconcile_points(details: DataFrame, games: DataFrame) -> DataFrame:
         .when(F.col("line_points") != F.col("game_points"), "points_differ").otherwise("match")
     )
     return both.select("game_id", "team_id", "lines", "line_points", "game_points", status.alias("status"))
+
+
+def absence_impact(details: DataFrame, games: DataFrame) -> DataFrame:
+    """A team's results with a player on the floor and with the same player sitting out, per season.
+
+    A player without points in the line (NULL) sat out.  Games without a score, and
+    lines of a team that did not play in their game, do not count.
+    """
+    lines = dedup_by_key(details.select("game_id", "player_id", "team_id", "pts"), ["game_id", "player_id"])
+    g = dedup_by_key(games.select("game_id", "season", "home_team_id", "visitor_team_id", "pts_home", "pts_away"), ["game_id"])
+    lead = F.col("pts_home") - F.col("pts_away")
+    side = lambda team, margin: F.struct(F.col(team).alias("team_id"), margin.alias("margin"))
+    sides = g.where(lead.isNotNull()).select("game_id", "season", F.inline(F.array(side("home_team_id", lead), side("visitor_team_id", -lead))))
+    played, won = F.col("pts").isNotNull(), (F.col("margin") > 0).cast("int")
+    kinds = {"played": played, "out": ~played}
+    compared = lines.join(sides, ["game_id", "team_id"]).groupBy("player_id", "team_id", "season").agg(
+        *[F.count_if(kind).alias(f"games_{name}") for name, kind in kinds.items()],
+        *[F.avg(F.when(kind, won)).alias(f"win_rate_{name}") for name, kind in kinds.items()],
+        *[F.avg(F.when(kind, F.col("margin"))).alias(f"margin_{name}") for name, kind in kinds.items()],
+    )
+    return compared.withColumn("margin_change", F.col("margin_played") - F.col("margin_out"))

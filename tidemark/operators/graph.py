@@ -17,11 +17,12 @@ VERTEX_TYPES = ("player", "team", "game")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
 
 
-def to_vertices(df: DataFrame, identifier: Column, vertex_type: str, properties: Column) -> DataFrame:
+def to_vertices(df: DataFrame, identifier: Column, vertex_type: str, properties: Column, *extra: Column | str) -> DataFrame:
     return df.select(
         identifier.cast("string").alias("identifier"),
         F.lit(vertex_type).alias("type"),
         properties.alias("properties"),
+        *extra,
     )
 
 
@@ -56,18 +57,35 @@ def game_vertices(games: DataFrame) -> DataFrame:
     )
 
 
-def player_vertices(details: DataFrame) -> DataFrame:
-    """A vertex per player over all lines: greatest name, line count, points, distinct teams."""
-    p = details.groupBy("player_id").agg(
+def player_totals(details: DataFrame) -> DataFrame:
+    """Per player over all lines: greatest name, line count, points, distinct teams."""
+    return details.groupBy("player_id").agg(
         F.max("player_name").alias("player_name"),
         F.count(F.lit(1)).alias("number_of_games"),
         F.sum("pts").alias("total_points"),
         F.sort_array(F.collect_set("team_id")).alias("teams"),
     )
-    props = json_object(
+
+
+def add_player_totals(totals: DataFrame) -> DataFrame:
+    """One row per player from the totals of disjoint sets of lines."""
+    return totals.groupBy("player_id").agg(
+        F.max("player_name").alias("player_name"),
+        F.sum("number_of_games").alias("number_of_games"),
+        F.sum("total_points").alias("total_points"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
+    )
+
+
+def player_properties() -> Column:
+    return json_object(
         player_name="player_name", number_of_games="number_of_games", total_points="total_points", teams="teams"
     )
-    return to_vertices(p, F.col("player_id"), "player", props)
+
+
+def player_vertices(details: DataFrame) -> DataFrame:
+    """A vertex per player with the totals over all lines."""
+    return to_vertices(player_totals(details), F.col("player_id"), "player", player_properties())
 
 
 def team_vertices(teams: DataFrame) -> DataFrame:
@@ -102,20 +120,15 @@ def plays_on_edges(details: DataFrame) -> DataFrame:
     return to_edges(per_team, F.col("player_id"), "player", F.col("team_id"), "team", "plays_on", props)
 
 
-def player_pair_edges(details: DataFrame, by_team: bool = False) -> DataFrame:
-    """Edges in both directions between players who met in a game.
-
-    ``shares_team`` when both abbreviations are non-NULL and equal, else
-    ``plays_against``.  Properties: ``num_games`` and each side's points.
+def pair_totals(details: DataFrame, by_team: bool = False) -> DataFrame:
+    """Per unordered pair of players who met (``p1 < p2``) and edge type: games, and each side's points.
 
-    Plan: the narrow lines are shuffled once on game_id, deduplicated there
+    The narrow lines are shuffled once on game_id, deduplicated there
     per (game, player) and self-joined on the same partitioning with
     ``a.player < b.player``, so each unordered pair is produced once per
-    game.  The pair aggregate combines map-side before its shuffle, and the
-    mirror edge is emitted from the aggregate with ``inline`` (no second
-    join).  A game's lines meet in one task; they are as many as its players.
-    ``by_team`` keeps pairs apart by the two
-    abbreviations as well.
+    game.  The aggregate combines map-side before its shuffle.
+    A game's lines meet in one task; they are as many as its players.
+    ``by_team`` keeps pairs apart by the two abbreviations (``t1``, ``t2``) as well.
     """
     narrow = details.select("game_id", "player_id", "team_abbreviation", "pts")
     lines = narrow.repartition(F.col("game_id")).distinct()
@@ -134,12 +147,21 @@ def player_pair_edges(details: DataFrame, by_team: bool = False) -> DataFrame:
     ]
     if by_team:
         group += [F.col("a.team_abbreviation").alias("t1"), F.col("b.team_abbreviation").alias("t2")]
-    agg = pairs.groupBy(*group).agg(
+    return pairs.groupBy(*group).agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("a.pts").alias("pts1"),
         F.sum("b.pts").alias("pts2"),
     )
 
+
+def add_pair_totals(totals: DataFrame) -> DataFrame:
+    """One row per pair and edge type from the totals of disjoint sets of games."""
+    return totals.groupBy("p1", "p2", "edge_type").agg(*[F.sum(c).alias(c) for c in ("num_games", "pts1", "pts2")])
+
+
+def both_ways(totals: DataFrame, by_team: bool = False) -> DataFrame:
+    """Each pair seen from both players: ``s`` and ``o`` with their points ``sp`` and ``op`` (no second join)."""
+
     def side(s: str, o: str) -> Column:
         fields = [
             F.col(f"p{s}").alias("s"),
@@ -151,14 +173,30 @@ def player_pair_edges(details: DataFrame, by_team: bool = False) -> DataFrame:
             fields += [F.col(f"t{s}").alias("st"), F.col(f"t{o}").alias("ot")]
         return F.struct(*fields)
 
-    both = agg.select("edge_type", "num_games", F.inline(F.array(side("1", "2"), side("2", "1"))))
+    return totals.select("edge_type", "num_games", F.inline(F.array(side("1", "2"), side("2", "1"))))
+
+
+def pair_edges(totals: DataFrame, *extra: Column, by_team: bool = False) -> DataFrame:
+    """Edges in both directions from pair totals; ``extra`` are further columns over those of :func:`both_ways`."""
     props = json_object(num_games="num_games", subject_points="sp", object_points="op")
+    return to_edges(
+        both_ways(totals, by_team), F.col("s"), "player", F.col("o"), "player", F.col("edge_type"), props, *extra
+    )
+
+
+def player_pair_edges(details: DataFrame, by_team: bool = False) -> DataFrame:
+    """Edges in both directions between players who met in a game.
+
+    ``shares_team`` when both abbreviations are non-NULL and equal, else
+    ``plays_against``.  Properties: ``num_games`` and each side's points.
+    ``by_team`` keeps pairs apart by the two abbreviations as well.
+    """
     extra = (
         [F.col("st").alias("subject_team_abbreviation"), F.col("ot").alias("object_team_abbreviation")]
         if by_team
         else []
     )
-    return to_edges(both, F.col("s"), "player", F.col("o"), "player", F.col("edge_type"), props, *extra)
+    return pair_edges(pair_totals(details, by_team), *extra, by_team=by_team)
 
 
 def out_edges(vertices: DataFrame, edges: DataFrame, vertex_type: str, object_type: str) -> DataFrame:

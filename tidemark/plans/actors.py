@@ -302,3 +302,23 @@ def actor_year_over_year(spark: SparkSession, tables: str) -> DataFrame:
 def actor_films_key_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Credits whose (actorid, filmid) repeats or has a NULL actor id."""
     return key_violations(_credits(spark, tables), ["actorid", "filmid"], "credits")
+
+
+def film_cast_at_release(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each film's cast were stars, good, average, bad or newcomers before its year.
+
+    Only earlier years decide an actor's class, so neither the film itself nor
+    another one of its year affects how its cast is described.
+    """
+    credits = _credits(spark, tables)
+    known = dim.class_before(credits, "actorid", "year", "rating", FIRST_YEAR)
+    in_range = F.col("actorid").isNotNull() & F.col("year").between(FIRST_YEAR, LAST_YEAR)
+    cast = credits.where(in_range).select("actorid", "filmid", "year", "film", "rating").distinct()
+    columns = {"star": "stars", "good": "good", "average": "average", "bad": "bad"}
+    return cast.join(known, ["actorid", "year"]).groupBy("filmid", "year").agg(
+        F.max("film").alias("film"),
+        F.count(F.lit(1)).alias("cast_size"),
+        *[F.count_if(F.col("class_before") == name).alias(column) for name, column in columns.items()],
+        F.count_if(F.col("class_before").isNull()).alias("newcomers"),
+        F.avg(F.col("rating").cast("double")).alias("rating"),
+    )

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import actors, devices, games, graph, hosts, metrics, streams, users, visits, warehouse, web
+from tidemark.plans import actors, devices, games, graph, graph_seasons, hosts, metrics, star, streams, users, visits, warehouse, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -99,4 +99,10 @@ JOBS: dict[str, Job] = {
     "box_score_reconciliation": games.box_score_reconciliation,
     "user_device_groups": devices.user_device_groups,
     "player_head_to_head_scores": graph.player_head_to_head_scores,
+    "film_cast_at_release": actors.film_cast_at_release,
+    "player_absence_impact": games.player_absence_impact,
+    "graph_season_loop": graph_seasons.graph_season_loop,
+    "host_traffic_alerts": hosts.host_traffic_alerts,
+    "user_return_forecast": users.user_return_forecast,
+    "web_star_load": star.web_star_load,
 }

@@ -128,6 +128,11 @@ def player_team_history(spark: SparkSession, tables: str) -> DataFrame:
     return facts.team_spells(_details(spark, tables), _games(spark, tables), feed(spark, tables, "teams"))
 
 
+def player_absence_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Who is missed: each team's results with and without a player, season by season."""
+    return facts.absence_impact(_details(spark, tables), _games(spark, tables))
+
+
 def box_score_reconciliation(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Check box-score points against final scores, per game and team.
 

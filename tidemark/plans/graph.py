@@ -106,8 +106,9 @@ def player_out_edges(spark: SparkSession, tables: str, out_dir: str | None = Non
 
 def player_head_to_head_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Rate players by the points they scored against opponents, more so against highly rated ones."""
-    edges = player_pair_edges(spark, tables).where("edge_type = 'plays_against'")
-    points = F.coalesce(F.get_json_object("properties", "$.subject_points").cast("double"), F.lit(0.0))
-    links = edges.select(F.col("object_identifier").alias("giver"), F.col("subject_identifier").alias("taker"), points.alias("weight"))
-    players = player_vertices(spark, tables).select(F.col("identifier").alias("id"))
+    details = feed(spark, tables, "game_details")
+    met = g.both_ways(g.pair_totals(details).where("edge_type = 'plays_against'"))
+    points = F.coalesce(F.col("sp").cast("double"), F.lit(0.0))
+    links = met.select(F.col("o").cast("string").alias("giver"), F.col("s").cast("string").alias("taker"), points.alias("weight"))
+    players = details.select(F.col("player_id").cast("string").alias("id")).distinct()
     return link_scores(players, links).withColumnRenamed("id", "player_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DateType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.dates import DateLike, as_date, in_days
-from tidemark.operators import activity, metrics
+from tidemark.operators import activity, alerts, metrics
 from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
@@ -157,3 +157,11 @@ def host_period_visitors(spark: SparkSession, tables: str, out_dir: str | None =
     if not written_partitions(spark, path, "date"):
         store_host_visitors(spark, tables, path)
     return metrics.merge_summaries(read_snapshot(spark, path, HOST_VISITORS), "host_name")
+
+
+def host_traffic_alerts(spark: SparkSession, tables: str, start: DateLike = "2023-01-01", end: DateLike = "2023-02-28") -> DataFrame:
+    """Days on which a host had far more or fewer hits than on the 28 days before."""
+    hits = _host_hits(spark, tables)
+    daily = metrics.daily_metrics(hits, "host_name", "event_time", {"site_hits": F.count(F.lit(1))}, start, end)
+    found = alerts.unusual_days(daily, "host_name", "site_hits", as_date(end))
+    return found.withColumnsRenamed({"usual": "usual_hits", "spread": "usual_spread"})

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, StructField, Str
 
 from tidemark.functions.bits import bit_pattern
 from tidemark.functions.dates import DateLike, as_date
-from tidemark.operators import activity, engagement
+from tidemark.operators import activity, engagement, returning
 from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 
@@ -212,3 +212,8 @@ __all__ = [
 def user_growth_accounting(spark: SparkSession, tables: str) -> DataFrame:
     """Each user on each day since the first active one: new, retained, resurrected, churned or stale."""
     return engagement.growth_states(users_cumulated_snapshots(spark, tables), "user_id")
+
+
+def user_return_forecast(spark: SparkSession, tables: str, week: DateLike = "2023-02-22") -> DataFrame:
+    """The chance that each user known before ``week`` comes back in the seven days from there."""
+    return returning.return_probability(feed(spark, tables, "web_events"), "user_id", "event_time", as_date(week))
