@@ -61,6 +61,6 @@ def return_probability(hits: DataFrame, key: str, time: str, week: dt.date, lear
     now = habits(active, key, [week])
     if counted.isEmpty():
         return now.select(key, F.lit(0.5).alias("return_probability"))
-    model = LogisticRegression(featuresCol="terms", weightCol="people", regParam=1e-4, tol=1e-9, maxIter=200).fit(_terms(counted))
+    model = LogisticRegression(featuresCol="terms", weightCol="people", regParam=1e-4).fit(_terms(counted))
     rated = model.transform(_terms(now))
     return rated.select(key, F.element_at(vector_to_array("probability"), 2).alias("return_probability"))

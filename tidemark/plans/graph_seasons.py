@@ -15,6 +15,9 @@ a stop leaves the graph as it was before the season.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -52,7 +55,6 @@ STORED = {
 
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``vertices``, ``edges`` or ``counted`` of the graph below ``root``; empty before the first season."""
-    publish.settle(spark, root)
     folder = f"{root}/table={name}"
     return spark.read.schema(STORED[name]).parquet(folder) if publish.exists(spark, folder) else empty(spark, STORED[name])
 
@@ -86,11 +88,13 @@ def add_season(spark: SparkSession, root: str, season: str, games: DataFrame, li
     new_counted = [of_season(counted, "game"), _placed(ids, "game", season)]
 
     staged = publish.incoming(root)
-    for name, parts in zip(STORED, (new_vertices, new_edges, new_counted)):
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part, allowMissingColumns=True)
+
+    def write(name: str, parts: list[DataFrame]) -> None:
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         rows.write.partitionBy("kind", "season").parquet(f"{staged}/table={name}")
+
+    with ThreadPoolExecutor() as pool:  # the three do not wait for each other
+        list(pool.map(write, STORED, (new_vertices, new_edges, new_counted)))
     publish.publish(spark, root, staged)
 
 
@@ -104,6 +108,7 @@ def graph_season_loop(spark: SparkSession, tables: str, out_dir: str | None = No
     last.  All lines of a game must arrive together.  ``most`` stops after that many seasons.
     """
     root, dealt = out_path(spark, out_dir, "graph_seasons"), new_run_dir(spark, "games_by_season")
+    publish.settle(spark, root)
     games, teams = feed(spark, tables, "games"), feed(spark, tables, "teams")
     counted = stored(spark, root, "counted")
     season = F.col("season").cast("string")
