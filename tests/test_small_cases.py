@@ -96,6 +96,24 @@ def test_scd2_increment_extends_closes_keeps_and_opens(spark):
     ]
 
 
+def test_scd2_increment_shuffles_open_rows_only(spark):
+    history = spark.createDataFrame(
+        [("a", "A", "bad", True, 1, 1, 3), ("a", "A", "good", True, 2, 3, 3), ("b", "B", "bad", True, 1, 2, 3), ("b", "B", "good", False, 3, 3, 3)],
+        "actorid string, actor_name string, quality_class string, is_active boolean, start_date int, end_date int, current_year int",
+    )
+    snapshot = spark.createDataFrame(
+        [("a", "A", 4, "good", True), ("b", "B", 4, "good", True), ("c", "C", 4, "bad", True)],
+        "actorid string, actor string, year int, quality_class string, is_active boolean",
+    )
+    advance = lambda dense: dimensions.scd2_increment(
+        history, snapshot, "actorid", "year", ["quality_class", "is_active"], {"actor_name": "actor"}, 4, dense=dense
+    )
+    dense = advance(True)
+    assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, advance(False).collect()))
+    plan = dense._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union") and plan.count("Window") == 1
+
+
 def test_status_flags_are_case_sensitive(spark):
     df = spark.createDataFrame([("DNP - rest",), ("dnp",), (None,)], "comment string")
     flags = facts.status_flags("comment")

@@ -293,6 +293,7 @@ def scd2_increment(
     tracked: Sequence[str],
     carried: Mapping[str, str],
     as_of: int,
+    dense: bool = False,
 ) -> DataFrame:
     """Advance a type-2 history to ``as_of`` with that period's snapshot rows.
 
@@ -306,9 +307,18 @@ def scd2_increment(
     One window over the union of history and snapshot, partitioned by the
     key: each snapshot row sorts after its entity's latest history row, so
     ``lead``/``lag`` decide extend, close or open without any join.
+
+    ``dense`` says that an entity, once seen, is in every later snapshot.  Then a row
+    that ended before the previous period is closed for good: such rows are
+    copied without a shuffle, and the work follows the open rows, not the history.
     """
     ks = _keys(keys)
     value_cols = [*carried.keys(), *tracked]
+    if dense:
+        ended = F.col("end_date") < F.lit(as_of - 1)
+        closed = history.where(ended).select(*ks, *value_cols, "start_date", "end_date", F.lit(as_of).alias("current_year"))
+        opened = scd2_increment(history.where(~ended), snapshot, keys, period, tracked, carried, as_of)
+        return opened.unionByName(closed)
     h = history.select(*ks, *value_cols, "start_date", "end_date", F.lit(0).alias("_src"))
     s = snapshot.where(F.col(period) == F.lit(as_of)).select(
         *ks,

@@ -190,7 +190,7 @@ def actors_scd_backfill(
 def _advance(spark: SparkSession, history_path: str, actors_path: str, year: int) -> DataFrame:
     prev = read_partition(spark, history_path, "current_year", year - 1, ACTORS_HISTORY)
     snap = read_partition(spark, actors_path, "year", year, ACTORS)
-    nxt = dim.scd2_increment(prev, snap, "actorid", "year", TRACKED, CARRIED, year)
+    nxt = dim.scd2_increment(prev, snap, "actorid", "year", TRACKED, CARRIED, year, dense=True)
     write_period(nxt, history_path, "current_year", year)
     return read_partition(spark, history_path, "current_year", year, ACTORS_HISTORY)
 

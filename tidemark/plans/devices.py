@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, MapType, StringT
 from tidemark.functions.dates import DateLike, as_date, day_of
 from tidemark.operators import activity
 from tidemark.operators.components import components, stored
-from tidemark.operators.upkeep import read_snapshot, write_period, write_snapshot, written_partitions
+from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot, written_partitions
 from tidemark.plans.common import feed, out_path, read_partition, run_daily_loop
 from tidemark.plans.users import RANGE_END, RANGE_START, STEP_DAY
 
@@ -62,7 +62,9 @@ def user_devices_cumulated_backfill(
     """Build and write every daily device snapshot, one partition per date."""
     path = out_path(spark, out_dir, "user_devices_cumulated")
     write_snapshot(device_snapshots(spark, tables, snapshot_dates=snapshot_dates), path, "date")
-    return read_snapshot(spark, path, USER_DEVICES)
+    written = read_snapshot(spark, path, USER_DEVICES)
+    assert_unique(written, ["user_id", "date"], "user_devices_cumulated")
+    return written
 
 
 def _first_day_state(spark: SparkSession, tables: str, day: dt.date) -> DataFrame:
@@ -97,7 +99,9 @@ def user_devices_cumulated_step(
     prev = read_partition(spark, path, "date", y, USER_DEVICES)
     today = activity.daily_activity_map(browser_days(spark, tables, d, d), "user_id", "browser_type")
     write_period(activity.activity_map_step(prev, today, "user_id", d, merge=merge), path, "date", d)
-    return read_partition(spark, path, "date", d, USER_DEVICES)
+    written = read_partition(spark, path, "date", d, USER_DEVICES)
+    assert_unique(written, "user_id", "user_devices_cumulated")
+    return written
 
 
 def user_devices_cumulated_step_keep_first(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, DoubleType, Stri
 from tidemark.functions.dates import DateLike, as_date
 from tidemark.operators import metrics
 from tidemark.operators.publish import exists
-from tidemark.operators.upkeep import assert_unique, mark_partition, read_snapshot, upsert, write_snapshot, written_partitions
+from tidemark.operators.upkeep import assert_unique, mark_partition, read_snapshot, write_snapshot, written_partitions
 from tidemark.plans.common import days, feed, out_path, read_partition
 from tidemark.plans.hosts import host_daily_metrics
 
@@ -73,10 +73,12 @@ def user_arrays(spark: SparkSession, tables: str, end: DateLike = MONTH_END, pad
 
 
 def user_metric_array_backfill(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Build the whole month of user hit arrays and write it as the month's partition."""
+    """Build the whole month of user hit arrays, write it as the month's partition and check its key."""
     path = out_path(spark, out_dir, "array_metrics")
     write_snapshot(user_arrays(spark, tables), path, "month_start")
-    return read_partition(spark, path, "month_start", MONTH, ARRAY_METRICS)
+    result = read_partition(spark, path, "month_start", MONTH, ARRAY_METRICS)
+    assert_unique(result, ARRAY_KEY, "array_metrics")
+    return result
 
 
 def user_metric_array_step(
@@ -84,9 +86,9 @@ def user_metric_array_step(
 ) -> DataFrame:
     """Upsert one day's hits into the month's user arrays, at the day's slot.
 
-    The month partition is read, the day's rows are built with one full
-    outer join, upserted by (user_id, month_start, metric_name) and written
-    beside the partition, which they then replace.
+    The month partition is joined once with the day's hits: known users are
+    updated, new ones inserted, and rows of other metrics stay.  The result is
+    written beside the partition, which it then replaces.
     Rerunning the day rewrites the same slot, so nothing changes.  When the
     table lacks the month, it is first built through the previous day.
     """
@@ -98,7 +100,7 @@ def user_metric_array_step(
     prev = read_partition(spark, path, "month_start", m0, ARRAY_METRICS)
     today = user_hits(spark, tables, d, d)
     rows = metrics.metric_array_step(prev, today, "user_id", SITE_HITS, "hits", d)
-    merged = upsert(prev, rows, ARRAY_KEY, ["metric_array"])
+    merged = rows.unionByName(prev.where(~F.col("metric_name").eqNullSafe(SITE_HITS)))
     write_snapshot(merged, path, "month_start", rebalance=False)
     result = read_partition(spark, path, "month_start", m0, ARRAY_METRICS)
     assert_unique(result, ARRAY_KEY, "array_metrics")

@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, DateType, StringType, StructField, Str
 
 from tidemark.functions.dates import in_days
 from tidemark.operators.components import stored
-from tidemark.operators.upkeep import assert_unique, read_snapshot, write_period, write_snapshot
+from tidemark.operators.upkeep import assert_unique, read_snapshot, upsert, write_period, write_snapshot
 from tidemark.plans.common import feed, out_path, read_partition
 from tidemark.sources.tables import SCHEMAS
 
@@ -69,7 +69,8 @@ def web_star_load(spark: SparkSession, tables: str, out_dir: str | None = None,
 
     Below ``out_dir``: ``facts/`` by date, and ``dimensions/`` with one folder each.
     ``dates`` loads only those days: their partitions are replaced, the others kept, and
-    new hosts, pages and devices join those already known.  A device that was
+    new hosts, pages and devices join those already known, and
+    devices take their present attributes.  A device that was
     never registered is a member without attributes.
     """
     root = out_path(spark, out_dir, "web_star")
@@ -84,12 +85,12 @@ def web_star_load(spark: SparkSession, tables: str, out_dir: str | None = None,
     registered = first_registrations(feed(spark, tables, "devices"))
     for name, schema in DIMENSIONS.items():
         columns = schema.fieldNames()[:1] if name == "device" else schema.fieldNames()[:-1]
-        members = keyed.select(*columns).where(F.col(columns[0]).isNotNull())
-        if dates is not None:
-            members = members.union(read_partition(spark, dimensions, "dimension", name, schema).select(*columns))
-        members = members.distinct()
+        members = keyed.select(*columns).where(F.col(columns[0]).isNotNull()).distinct()
         if name == "device":
             members = members.join(registered, "device_id", "left")
+        if dates is not None:
+            known = read_partition(spark, dimensions, "dimension", name, schema).drop("dimension")
+            members = upsert(known, members, columns[0], check_keys=False)
         write_period(members, dimensions, "dimension", name)
     if dates is None:
         write_snapshot(keyed.select(*FACT.fieldNames()), facts, "date", whole=True)

@@ -76,7 +76,9 @@ def users_cumulated_backfill(
     """
     path = out_path(spark, out_dir, "users_cumulated")
     write_snapshot(users_cumulated_snapshots(spark, tables, start, end, snapshot_dates), path, "date")
-    return read_snapshot(spark, path, USERS_CUMULATED)
+    written = read_snapshot(spark, path, USERS_CUMULATED)
+    check_users_cumulated(written)
+    return written
 
 
 def _users_step(
