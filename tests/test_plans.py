@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import tables
+from tidemark.operators.activity import daily_subkey_activity
 from tidemark.plans import actors, devices, games, graph, hosts, metrics, users, web
 
 SCALE = "sf0.001"
@@ -73,3 +74,12 @@ def test_bitmask_adds_no_shuffle_to_the_snapshot(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert before == after
+
+
+def test_registrations_do_not_pass_through_the_driver(spark):
+    hits = spark.createDataFrame([], "user_id int, device_id int, event_time timestamp_ntz")
+    devices = spark.range(3).selectExpr("int(id) AS device_id", "string(id) AS browser_type")
+    hits = hits.union(devices.selectExpr("1", "device_id", "timestamp_ntz'2023-01-05 12:00:00'"))
+    found = daily_subkey_activity(hits, devices, "user_id", "device_id", "browser_type", "event_time")
+    assert found.count() == 3
+    assert "Broadcast" not in plan_text(found)

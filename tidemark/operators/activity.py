@@ -273,7 +273,9 @@ def daily_subkey_activity(
     Events are first reduced to distinct (keys, on, day), so the join sees
     one row per device and day however many hits there were; the lookup is
     reduced to distinct (on, subkey) with NULL sub-keys dropped.  An inner
-    join, so events with an unknown ``on`` value vanish.
+    join, so events with an unknown ``on`` value vanish.  It merges sorted
+    sides: a broadcast would send the whole lookup through the driver, and a
+    daily loop would do so again for every day.
     """
     ks = _keys(keys)
     daily = (
@@ -282,7 +284,7 @@ def daily_subkey_activity(
         .distinct()
     )
     pairs = lookup.where(F.col(on).isNotNull() & F.col(subkey).isNotNull()).select(on, subkey).distinct()
-    return daily.join(pairs, on, "inner").select(*ks, subkey, date_col).distinct()
+    return daily.join(pairs.hint("merge"), on, "inner").select(*ks, subkey, date_col).distinct()
 
 
 def daily_activity_map(
