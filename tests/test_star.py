@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from tidemark.plans.star import DIMENSIONS, web_star_load
+from tidemark.plans.star import DIMENSIONS, fact_rows, web_star_load
 from tidemark.sources.tables import SCHEMAS
 
 DAY = dt.datetime(2023, 1, 5, 12)
@@ -44,3 +44,10 @@ def test_a_date_loaded_again_replaces_only_its_partition(spark, scratch):
     assert spark_rows(rows) == spark_rows(web_star_load(spark, after, f"{scratch}/whole"))
     assert kept and glob.glob(f"{star}/facts/date=2023-01-05/*.parquet") == kept
     assert rows.where(F.col("host_name") == "two").count() == 2
+
+
+def test_facts_are_shuffled_once_before_they_are_written(spark, scratch):
+    hits = spark.read.schema(SCHEMAS["web_events"]).parquet(make_feeds(spark, scratch, [("/a", 7, "one", DAY), ("/a", 7, "one", DAY), ("/b", 7, "one", NEXT)]) + "/web_events.parquet")
+    rows = fact_rows(hits)
+    assert rows.count() == 2
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

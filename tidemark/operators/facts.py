@@ -19,6 +19,21 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+#: Whole rows that one task compares, so that its memory stays the same as a table grows.
+ROWS_PER_TASK = 250_000
+
+
+def equal_rows_together(df: DataFrame, *order: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with equal rows in one task, and more tasks the more rows there are.
+
+    Grouping by all columns, or ``distinct``, then needs no further shuffle.  With
+    ``order`` each task gets a range of these columns: a table partitioned by the date
+    of the first one can then be written as it lies.  Counts the rows first.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+    return df.repartitionByRange(tasks, *order) if order else df.repartition(tasks, *df.columns)
+
+
 def dedup_by_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one whole row per key.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, StringType, StructField, StructType
 
 from tidemark.functions.dates import in_days
-from tidemark.operators.components import stored
+from tidemark.operators.facts import equal_rows_together
 from tidemark.operators.upkeep import assert_unique, read_snapshot, upsert, write_period, write_snapshot
 from tidemark.plans.common import feed, out_path, read_partition
 from tidemark.sources.tables import SCHEMAS
@@ -30,11 +30,11 @@ ATTRIBUTES = ("browser_type", "browser_version_major", "os_type", "device_type")
 FACT = StructType(
     [StructField("date", DateType()), *[_hit[c] for c in ("event_time", "received_at", "user_id", "referrer", "device_id")], _key("host_key"), _key("page_key")]
 )
-#: Each dimension's columns, its key first.
+#: Each dimension's columns, its key first.  The largest come first, so that joined texts do not travel with the facts.
 DIMENSIONS = {
-    "host": StructType([_key("host_key"), StructField("host_name", StringType()), _part]),
     "page": StructType([_key("page_key"), StructField("page", StringType()), _part]),
     "device": StructType([_hit["device_id"], *[_device[c] for c in ATTRIBUTES], _part]),
+    "host": StructType([_key("host_key"), StructField("host_name", StringType()), _part]),
 }
 
 
@@ -53,10 +53,31 @@ def page_of(url: Column) -> Column:
     return F.regexp_extract(url, r"^[^?#]*", 0)
 
 
-def _digest(text: str) -> Column:
+def _digest(text: Column | str) -> Column:
     return F.unhex(F.md5(text))
 
 
+def fact_rows(hits: DataFrame) -> DataFrame:
+    """The hits without repeated deliveries, with the keys of their dimensions.
+
+    Each task holds a range of time.  Within a date, hits of a host and user lie
+    together, so that equal values compress well here and in later shuffles.
+    """
+    hits = equal_rows_together(hits, "event_time", "received_at", "url").distinct()
+    keys = {"host_key": _digest(host_name(F.col("host"))), "page_key": _digest(page_of(F.col("url")))}
+    rows = hits.withColumns({"date": F.to_date("event_time")} | keys).select(*FACT.fieldNames())
+    return rows.sortWithinPartitions("date", "host_key", "user_id", "event_time")
+
+
+def dimension_members(hits: DataFrame, devices: DataFrame, name: str) -> DataFrame:
+    """One row per host, page or device of the hits.  Texts get their keys after they are reduced to distinct ones."""
+    if name == "device":
+        return hits.where("device_id IS NOT NULL").select("device_id").distinct().join(first_registrations(devices), "device_id", "left")
+    key, text = DIMENSIONS[name].fieldNames()[:2]
+    value = host_name(F.col("host")) if name == "host" else page_of(F.col("url"))
+    return hits.select(value.alias(text)).where(F.col(text).isNotNull()).distinct().select(_digest(text).alias(key), text)
+
+
 def first_registrations(devices: DataFrame) -> DataFrame:
     """One row per registered device: the registration that sorts first by its attributes, NULL last."""
     order = F.struct(*[c for name in ATTRIBUTES for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
@@ -75,27 +96,20 @@ def web_star_load(spark: SparkSession, tables: str, out_dir: str | None = None,
     """
     root = out_path(spark, out_dir, "web_star")
     facts, dimensions = f"{root}/facts", f"{root}/dimensions"
-    hits = feed(spark, tables, "web_events").where("event_time IS NOT NULL").withColumn("date", F.to_date("event_time"))
+    hits = feed(spark, tables, "web_events").where("event_time IS NOT NULL")
     if dates is not None:
         hits = hits.where(reduce(or_, [in_days("event_time", day, day) for day in dates], F.lit(False)))
-    hits = hits.distinct().withColumns({"host_name": host_name(F.col("host")), "page": page_of(F.col("url"))})
-    # Written once, so that facts and dimensions do not each remove repeated deliveries anew.
-    keyed = stored(hits.withColumns({"host_key": _digest("host_name"), "page_key": _digest("page")}), "keyed_hits")
 
-    registered = first_registrations(feed(spark, tables, "devices"))
     for name, schema in DIMENSIONS.items():
-        columns = schema.fieldNames()[:1] if name == "device" else schema.fieldNames()[:-1]
-        members = keyed.select(*columns).where(F.col(columns[0]).isNotNull()).distinct()
-        if name == "device":
-            members = members.join(registered, "device_id", "left")
+        members = dimension_members(hits, feed(spark, tables, "devices"), name)
         if dates is not None:
             known = read_partition(spark, dimensions, "dimension", name, schema).drop("dimension")
-            members = upsert(known, members, columns[0], check_keys=False)
+            members = upsert(known, members, schema.fieldNames()[0], check_keys=False)
         write_period(members, dimensions, "dimension", name)
     if dates is None:
-        write_snapshot(keyed.select(*FACT.fieldNames()), facts, "date", whole=True)
+        write_snapshot(fact_rows(hits), facts, "date", rebalance=False, whole=True)
     for day in dates or []:
-        write_period(keyed.where(F.col("date") == F.lit(day)).select(*FACT.fieldNames()), facts, "date", day)
+        write_period(fact_rows(hits.where(in_days("event_time", day, day))), facts, "date", day)
 
     joined = fact = read_snapshot(spark, facts, FACT)
     for name, schema in DIMENSIONS.items():
