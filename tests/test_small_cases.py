@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import clock_minutes
 from tidemark.operators import activity, dimensions, facts, graph, metrics, upkeep
+from tidemark.operators.facts import equal_rows_together
+from tidemark.plans import web
 from tidemark.sources.tables import SCHEMAS
 
 D1 = dt.date(2023, 1, 1)
@@ -317,3 +319,30 @@ def test_spine_items_and_active_agree_with_the_dimension(spark):
     classed = {r.year: r.quality_class for r in dimensions.classify_by_average(films, "films", "rating").collect()}
     dim = dimensions.cumulative_dimension(df, "actorid", "actor", "year", ["film", "votes", "rating", "filmid"], "rating", 1970, 1972)
     assert classed == {r.year: r.quality_class for r in dim.collect()} == {1970: "star", 1971: "star", 1972: "star"}
+
+
+def test_more_rows_are_compared_by_more_tasks(spark):
+    """Copies meet in one task, and a larger table gets more tasks."""
+    rows = spark.range(4000).selectExpr("id % 2000 AS id", "IF(id % 2 = 0, NULL, 'x') AS text")
+    for order in ([], ["id"]):
+        dealt = equal_rows_together(rows, *order, rows_per_task=100)
+        assert dealt.rdd.getNumPartitions() == 40
+        assert dealt.distinct().count() == 2000
+        assert dealt.distinct()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+@pytest.fixture
+def repeated_hits(spark, scratch, monkeypatch):
+    """300 hits made up for the test, each delivered twice, compared by ten rows a task."""
+    monkeypatch.setattr(facts.equal_rows_together, "__kwdefaults__", {"rows_per_task": 10})
+    at = dt.datetime(2023, 1, 5, 12)
+    hits = [(f"/{n % 300}", None, None, None, "made.up", at, at) for n in range(600)]
+    spark.createDataFrame(hits, SCHEMAS["web_events"]).write.parquet(f"{scratch}/web_events.parquet")
+    spark.createDataFrame([], SCHEMAS["devices"]).write.parquet(f"{scratch}/devices.parquet")
+    return scratch
+
+
+def test_repeated_rows_are_counted_by_many_tasks(spark, repeated_hits):
+    rules = web.web_events_validation(spark, repeated_hits)
+    assert {r["rule"]: r["violations"] for r in rules.collect()}["repeated_row"] == 300
+    assert ", 60), REPARTITION_BY_NUM" in rules._jdf.queryExecution().executedPlan().toString()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of, next_midnight
+from tidemark.operators.facts import equal_rows_together
 from tidemark.operators.upkeep import read_snapshot, write_snapshot
 from tidemark.plans.common import feed, out_path
 from tidemark.sources.tables import SCHEMAS
@@ -61,7 +62,7 @@ def web_events_validation(spark: SparkSession, tables: str) -> DataFrame:
     by_row = counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in rules])))
     per_device = hits.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
     unknown = per_device.join(feed(spark, tables, "devices").select("device_id"), "device_id", "left_anti")
-    copies = hits.groupBy(*hits.columns).agg((F.count(F.lit(1)) - 1).alias("hits"))
+    copies = equal_rows_together(hits).groupBy(*hits.columns).agg((F.count(F.lit(1)) - 1).alias("hits"))
     total = F.coalesce(F.sum("hits"), F.lit(0)).alias("violations")
     return by_row.unionByName(unknown.agg(total).withColumn("rule", F.lit("device_unregistered"))).unionByName(
         copies.agg(total).withColumn("rule", F.lit("repeated_row"))
