@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
@@ -346,3 +347,8 @@ def test_repeated_rows_are_counted_by_many_tasks(spark, repeated_hits):
     rules = web.web_events_validation(spark, repeated_hits)
     assert {r["rule"]: r["violations"] for r in rules.collect()}["repeated_row"] == 300
     assert ", 60), REPARTITION_BY_NUM" in rules._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_are_removed_by_many_tasks(spark, repeated_hits):
+    assert web.web_events_dedup(spark, repeated_hits, f"{repeated_hits}/clean").count() == 300
+    assert len(glob.glob(f"{repeated_hits}/clean/event_date=2023-01-05/*.parquet")) > 8

@@ -15,13 +15,13 @@ from tidemark.sources.tables import SCHEMAS
 def web_events_dedup(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the hit feed without repeated deliveries, partitioned by event date.
 
-    Rows are repeats when all seven columns are equal (NULL equal to NULL);
-    ``distinct`` combines map-side before its shuffle.  A rerun replaces the
-    whole table.  Hits without an event time land in the NULL date partition.
+    Rows are repeats when all seven columns are equal (NULL equal to NULL).
+    One shuffle by time serves both the comparison and the layout by date.
+    A rerun replaces the whole table.  Hits without an event time land in the NULL date partition.
     """
     path = out_path(spark, out_dir, "web_events_clean")
-    clean = feed(spark, tables, "web_events").distinct().withColumn("event_date", day_of("event_time"))
-    write_snapshot(clean, path, "event_date", whole=True)
+    hits = equal_rows_together(feed(spark, tables, "web_events"), "event_time", "received_at", "url")
+    write_snapshot(hits.distinct().withColumn("event_date", day_of("event_time")), path, "event_date", rebalance=False, whole=True)
     return read_snapshot(spark, path, SCHEMAS["web_events"])
 
 
