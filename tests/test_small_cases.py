@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import clock_minutes
 from tidemark.operators import activity, dimensions, facts, graph, metrics, upkeep
 from tidemark.operators.facts import equal_rows_together
-from tidemark.plans import web
+from tidemark.plans import streams, web
 from tidemark.sources.tables import SCHEMAS
 
 D1 = dt.date(2023, 1, 1)
@@ -352,3 +352,8 @@ def test_repeated_rows_are_counted_by_many_tasks(spark, repeated_hits):
 def test_repeated_rows_are_removed_by_many_tasks(spark, repeated_hits):
     assert web.web_events_dedup(spark, repeated_hits, f"{repeated_hits}/clean").count() == 300
     assert len(glob.glob(f"{repeated_hits}/clean/event_date=2023-01-05/*.parquet")) > 8
+
+
+def test_a_batch_is_compared_by_many_tasks(spark, repeated_hits):
+    assert streams.web_events_stream_ingest(spark, repeated_hits, f"{repeated_hits}/stream").count() == 300
+    assert len(glob.glob(f"{repeated_hits}/stream/ingested/batch=0/*.parquet")) > 8

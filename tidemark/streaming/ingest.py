@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.facts import equal_rows_together
 from tidemark.operators.upkeep import write_period, written_partitions
 from tidemark.sources.streams import read_table_stream
 from tidemark.sources.tables import SCHEMAS
@@ -54,7 +55,7 @@ def ingest_web_events(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         write_period(batch.where(F.col("event_time").isNull()), paths.quarantine, "batch", batch_id)
-        fresh = batch.where(F.col("event_time").isNotNull()).distinct()
+        fresh = equal_rows_together(batch.where(F.col("event_time").isNotNull())).distinct()
         earlier = [b for b in written_partitions(session, paths.ingested, "batch") if int(b) < batch_id]
         if earlier:
             arrived = fresh.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
