@@ -8,12 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import bpe, licenses, mixing, neighbours, passages, quality, similarity, toxicity, urls, vectors
 from tidemark.llm.folds import held_out
+from tidemark.llm.links import added_up
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, id int, places string, ref string"
 SYLLABLES = ["ba", "ce", "di", "fo", "gu", "la", "me", "ni", "or", "ü", "é", "st"]
@@ -66,6 +68,26 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(docs, texts):
         assert (found[i]["n_tokens"], found[i]["text"]) == (len(ids), text or "")
 
 
+def test_python_processes_keep_no_words_after_encoding(spark, docs):
+    bpe.encode_documents(docs, tokenizer_file()).collect()
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        raw = file.read()
+
+    def left(batches):
+        for _ in batches:
+            own = bpe.tokenizer(raw)
+            yield pa.record_batch([pa.array([len(own) + len(own.pieces)])], ["n"])
+
+    assert {r["n"] for r in spark.range(0, 8, 1, 8).mapInArrow(left, "n long").collect()} == {0}
+
+
+def test_packed_sums_add_up_across_rows_and_pieces(spark):
+    rows = np.arange(2100.0).reshape(7, 300)
+    packed = spark.createDataFrame([(bytearray(r.tobytes()),) for r in rows], "sums binary").repartition(5)
+    assert added_up(packed, 300).tolist() == rows.sum(0).tolist()
+    assert added_up(packed.limit(0), 300).tolist() == [0.0] * 300
+
+
 def test_streamed_tokens_equal_those_of_the_whole_piece():
     with open(tokenizer_file(), encoding="utf-8") as file:
         own = bpe.Tokenizer(file.read())

@@ -149,21 +149,35 @@ class Tokenizer(dict):
 
     def _piece(self, piece: str) -> bytes:
         """Packed ids of one piece."""
+        if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1:
+            return self[piece[1:]]
         if found := self.pieces.get(piece):
             return found
-        data = piece.encode()
-        ids = self.merge(data) if len(data) <= self.window else list(self.stream(data))
-        packed = pack(f"<{len(ids)}I", *ids)
+        packed = self._merged(piece)
         if len(piece) <= 64:
             self.pieces[piece] = packed
         return packed
 
+    def _merged(self, piece: str) -> bytes:
+        data = piece.encode()
+        ids = self.merge(data) if len(data) <= self.window else list(self.stream(data))
+        return pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, part: str) -> bytes:
-        packed = b"".join(map(self._piece, PIECES.findall(" " + part)))
+        """Only single pieces are remembered: words with signs are many, and soon put together from them."""
+        pieces = PIECES.findall(" " + part)
+        if len(pieces) > 1:
+            return b"".join(map(self._piece, pieces))
+        packed = self._merged(pieces[0])
         if len(part) <= 64:
             self[part] = packed
         return packed
 
+    def forget(self) -> None:
+        """Give back the memory of all that is remembered."""
+        self.clear()
+        self.pieces.clear()
+
     def _plain(self, text: str) -> Iterator[bytes]:
         """Packed ids of a text without special tokens, segment by segment.
 
@@ -176,8 +190,7 @@ class Tokenizer(dict):
             end = cut.start() if cut else len(text)
             first, *parts = SPACE.split(text[at:end])
             if max(len(self), len(self.pieces)) > REMEMBERED:
-                self.clear()
-                self.pieces.clear()
+                self.forget()
             # Every segment but the first starts with the space at its cut.
             yield b"".join(map(self._piece, PIECES.findall(first)))
             yield b"".join(map(self.__getitem__, parts))
@@ -239,6 +252,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
             if decoded:
                 columns["text"] = pa.array(map(own.decode, packed), pa.string())
             yield pa.record_batch(columns)
+        own.forget()  # the process lives on and serves other jobs
 
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, tokens binary" + ", text string" * decoded)
 

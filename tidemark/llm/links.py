@@ -13,10 +13,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Doubles that are added up together, and tasks that do so.
+PIECE, ADDING = 128, 4
+
 
 def added_up(partial: DataFrame, size: int) -> np.ndarray:
-    """The sum of rows that each hold ``size`` packed doubles, added up on the executors; zeros without rows."""
-    return partial.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(np.zeros(size), np.add, np.add)
+    """The sum of rows that each hold ``size`` packed doubles, added up on the executors; zeros without rows.
+
+    ``ADDING`` tasks add up pieces of ``PIECE`` doubles, so none holds many whole rows; the driver adds
+    up their results.
+    """
+    count = -(-size // PIECE)
+    at = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("at")
+    pieces = partial.select(F.col(partial.columns[0]).alias("sums"), at)
+    pieces = pieces.select("at", F.substring("sums", F.col("at") * (8 * PIECE) + 1, F.lit(8 * PIECE)).alias("piece"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, piece in zip(batch.column("at").to_pylist(), batch.column("piece").to_pylist()):
+                sums[i] = sums.get(i, 0.0) + np.frombuffer(piece)
+        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["at", "piece"])
+
+    total = np.zeros(size)
+    for row in pieces.repartition(ADDING).mapInArrow(add, "at int, piece binary").collect() if size else ():
+        total[row["at"] * PIECE : (row["at"] + 1) * PIECE] += np.frombuffer(row["piece"])
+    return total
 
 
 def in_blocks(rows: DataFrame, key: str, member: str, size: str, limit: int) -> DataFrame:
